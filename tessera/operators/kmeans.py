@@ -139,35 +139,40 @@ def lloyd(points: DataFrame, seeds: DataFrame, keys: list[str], state_dir: str,
         path = hadoop.Path(f"{state_dir}/pass_{i:03d}/_COMPLETE")
         path.getFileSystem(conf).create(path, True).close()
 
+    def state_path(i: int) -> str:
+        return f"{state_dir}/pass_{i:03d}/state"
+
+    def next_centroids(i: int) -> DataFrame:
+        return (spark.read.parquet(state_path(i)).where(~F.col("_stop"))
+                     .select(*keys, "cluster", F.col("new_centroid").alias("centroid")))
+
     start = 1
     active = seeds.select(*keys, "cluster", "centroid")
     for i in range(max_iter, 0, -1):
         if done_marker(i):
             start = i + 1
-            active = spark.read.parquet(f"{state_dir}/pass_{i:03d}/active")
+            active = next_centroids(i)
             break
+    last = start - 1
     for i in range(start, max_iter + 1):
+        if i > 1 and active.isEmpty():
+            break
         assigned = assign(pts, active, keys)
         sums = cluster_sums(assigned, keys, width)
         upd = update(active, sums, keys)
-        shift = upd.groupBy(*keys).agg(
-            F.sum(sq_dist(F.col("centroid"), F.col("new_centroid"))).alias("_shift"))
-        cost = sums.groupBy(*keys).agg(F.sum("cost").alias("cost"))
-        state = (upd.join(shift, keys).join(cost, keys, "left")
+        per_model = (upd.groupBy(*keys)
+                        .agg(F.sum(sq_dist(F.col("centroid"), F.col("new_centroid"))).alias("_shift"))
+                        .join(sums.groupBy(*keys).agg(F.sum("cost").alias("cost")), keys, "left"))
+        state = (upd.join(per_model, keys)
                     .withColumn("cost", F.coalesce("cost", F.lit(0.0)))
+                    .withColumn("passes", F.lit(i))
                     .withColumn("_stop", (F.col("_shift") <= tol) | F.lit(i == max_iter)))
-        base = f"{state_dir}/pass_{i:03d}"
-        state.write.mode("overwrite").parquet(f"{base}/state")
-        written = spark.read.parquet(f"{base}/state")
-        (written.where("_stop")
-                .select(*keys, "cluster", "centroid", "size", "cost", F.lit(i).alias("passes"))
-                .write.mode("overwrite").parquet(f"{base}/finished"))
-        (written.where(~F.col("_stop"))
-                .select(*keys, "cluster", F.col("new_centroid").alias("centroid"))
-                .write.mode("overwrite").parquet(f"{base}/active"))
+        state.write.mode("overwrite").parquet(state_path(i))
         mark_done(i)
-        active = spark.read.parquet(f"{base}/active")
-        if active.isEmpty():
-            break
+        last = i
+        active = next_centroids(i)
+    paths = [state_path(i) for i in range(1, last + 1)]
+    finished = (spark.read.parquet(*paths).where("_stop")
+                     .select(*keys, "cluster", "centroid", "size", "cost", "passes"))
     pts.unpersist()
-    return spark.read.parquet(f"{state_dir}/pass_*/finished")
+    return finished
