@@ -46,6 +46,10 @@ PARSE_RATING_LINES_SQL = "WITH " + RATINGS + """
 SELECT batch_id, line_no, valid, user_id, item_id, rating, sent_at FROM parsed_ratings"""
 
 
+VALID_RATING_LINES_SQL = "WITH " + RATINGS + """
+SELECT batch_id, line_no, user_id, item_id, rating, sent_at FROM valid_ratings"""
+
+
 def rating_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch: rows, distinct lines, valid and invalid lines, first arrival.
 
