@@ -88,7 +88,7 @@ RATINGS = r"""
 first_lines AS (
   SELECT batch_id, line_no, line, sent_at, received_at FROM (
     SELECT *, row_number() OVER (PARTITION BY batch_id, line_no
-                                 ORDER BY received_at, line) AS rn_
+                                 ORDER BY received_at, line, sent_at NULLS LAST) AS rn_
     FROM rating_lines) WHERE rn_ = 1
 ),
 split_lines AS (

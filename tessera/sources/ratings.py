@@ -22,9 +22,13 @@ MAX_ID = 2147483647
 
 
 def first_received(raw: DataFrame) -> DataFrame:
-    """One row per (batch_id, line_no): the earliest received, ties by least line."""
+    """One row per (batch_id, line_no): the earliest received, ties by least line.
+
+    Rows equal in both can still differ in sent_at; the earliest non-null
+    sent_at is taken then, so the choice never depends on row order.
+    """
     return first_rows(raw, ["batch_id", "line_no"],
-                      [F.col("received_at"), F.col("line")],
+                      [F.col("received_at"), F.col("line"), F.col("sent_at").isNull(), F.col("sent_at")],
                       ["line", "sent_at", "received_at"])
 
 
