@@ -23,3 +23,18 @@ def vec_text(vec: Column) -> Column:
     algorithm), so casting each element to string loses nothing.
     """
     return F.array_join(F.transform(vec, lambda x: x.cast("string")), " ")
+
+
+def sq_dist_unrolled(a: Column, b: Column, width: int) -> Column:
+    """Squared distance written out for vectors of at most ``width`` elements.
+
+    Plain element arithmetic compiles into whole-stage code, unlike the
+    lambdas of ``sq_dist``; elements past a vector's own width are null
+    and add nothing.  Both vectors must have the same width.
+    """
+    diffs = [F.get(a, i) - F.get(b, i) for i in range(width)]
+    terms = [F.coalesce(d * d, F.lit(0.0)) for d in diffs]
+    total = terms[0] if terms else F.lit(0.0)
+    for t in terms[1:]:
+        total = total + t
+    return total

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.vectors import euclid, sq_dist
+from tessera.functions.vectors import sq_dist, sq_dist_unrolled
 from tessera.operators import kmeans as KM
+from tessera.operators.closest import closest_pairs
 from tessera.operators.indexing import top_k_per_group, with_global_index
 from tessera.operators.linkage import average_linkage
 from tessera.plans.sql_fragments import POINTS
@@ -146,8 +147,10 @@ def _pairs(pts: DataFrame, cond) -> DataFrame:
 def pairwise_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """dataset_id, line_a < line_b, dist: the condensed distance matrix of each file."""
     pts = points(spark, tables_dir)
+    width = KM.vector_width(pts)
     pr = _pairs(pts, F.col("line_a") < F.col("line_b"))
-    return pr.select("dataset_id", "line_a", "line_b", euclid(F.col("vec_a"), F.col("vec_b")).alias("dist"))
+    return pr.select("dataset_id", "line_a", "line_b",
+                     F.sqrt(sq_dist_unrolled(F.col("vec_a"), F.col("vec_b"), width)).alias("dist"))
 
 
 PAIRWISE_DISTANCES_SQL = "WITH " + POINTS + """
@@ -159,8 +162,10 @@ FROM points a JOIN points b ON a.dataset_id = b.dataset_id AND a.line_no < b.lin
 def pairwise_sq_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """dataset_id, line_a, line_b, sq_dist for pairs with vec_a < vec_b (coordinate order)."""
     pts = points(spark, tables_dir)
+    width = KM.vector_width(pts)
     pr = _pairs(pts, F.col("vec_a") < F.col("vec_b"))
-    return pr.select("dataset_id", "line_a", "line_b", sq_dist(F.col("vec_a"), F.col("vec_b")).alias("sq_dist"))
+    return pr.select("dataset_id", "line_a", "line_b",
+                     sq_dist_unrolled(F.col("vec_a"), F.col("vec_b"), width).alias("sq_dist"))
 
 
 PAIRWISE_SQ_DISTANCES_SQL = "WITH " + POINTS + """
@@ -170,16 +175,15 @@ FROM points a JOIN points b ON a.dataset_id = b.dataset_id AND a.vec < b.vec"""
 
 
 def closest_point_pairs(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    """dataset_id, rank, line_a, line_b, dist: each file's n closest pairs.
+    """dataset_id, rank, line_a, line_b, dist: each file's n closest pairs, exactly.
 
-    Pairs stream into a per-file top-n whose partial step runs before the
-    shuffle, so only n pairs per file and task are exchanged.
+    Uses the bucketed search of ``tessera.operators.closest``: repeated
+    vectors are collapsed, only nearby vectors are paired, and a per-file
+    bound proves no closer pair was skipped.
     """
-    pts = points(spark, tables_dir)
-    pr = _pairs(pts, F.col("line_a") < F.col("line_b")).select(
-        "dataset_id", "line_a", "line_b", euclid(F.col("vec_a"), F.col("vec_b")).alias("dist"))
-    top = top_k_per_group(pr, KEY, n, [F.col("dist"), F.col("line_a"), F.col("line_b")])
-    return top.select("dataset_id", "rank", "line_a", "line_b", "dist")
+    pts = points(spark, tables_dir).select("dataset_id", "pid", "vec")
+    top = closest_pairs(pts, KEY, n)
+    return top.select("dataset_id", "rank", F.col("a").alias("line_a"), F.col("b").alias("line_b"), "dist")
 
 
 CLOSEST_POINT_PAIRS_SQL = "WITH " + POINTS + """,

@@ -474,7 +474,9 @@ def ingest_text_lines(spark: SparkSession, tables_dir: str,
         "book_id", "line_no", "line", "norm",
         F.coalesce(F.size(F.split("norm", " ", -1)), F.lit(0)).cast("int").alias("n_tokens"),
         "n_copies", "ingested_at")
-    (table.repartition("book_id", "line_no").write.mode("overwrite")
+    # Range partitioning keeps each book's lines in few contiguous tasks (a hot
+    # book is split over several), so each book folder gets few files.
+    (table.repartitionByRange("book_id", "line_no").write.mode("overwrite")
           .option("partitionOverwriteMode", "dynamic").partitionBy("book_id").parquet(out_dir))
     written = spark.read.parquet(out_dir)
     return written.select("book_id", "line_no", "line", "norm", "n_tokens", "n_copies",

@@ -114,3 +114,24 @@ def test_linkage_matches_sequential_merging(spark, tmp_path):
     ref = _numpy_linkage(X)
     assert [g[:4] for g in got] == [(s, l, r, z) for s, l, r, h, z in ref]
     assert np.allclose([g[4] for g in got], [h for *_, h, z in ref])
+
+
+def test_closest_pairs_equal_brute_force(spark):
+    from tessera.operators.closest import closest_pairs
+    rng = np.random.default_rng(4)
+    rows = []
+    for g, (n, d) in enumerate([(60, 2), (40, 8), (12, 3), (3, 2), (1, 2)]):
+        X = rng.normal(size=(n, d)).round(2)
+        if n > 20:
+            X[10] = X[11] = X[12] = X[3]  # a vector with four copies
+        rows += [(g, 100 + i, [float(x) for x in v]) for i, v in enumerate(X)]
+    pts = spark.createDataFrame(rows, "g INT, pid BIGINT, vec ARRAY<DOUBLE>")
+    got = {}
+    for r in closest_pairs(pts, ["g"], 10).collect():
+        got.setdefault(r.g, []).append((r.rank, r.a, r.b, round(r.dist, 9)))
+    for g in {r[0] for r in rows}:
+        P = [(pid, np.array(v)) for gg, pid, v in rows if gg == g]
+        allp = sorted((round(float(np.linalg.norm(va - vb)), 9), a, b)
+                      for i, (a, va) in enumerate(P) for b, vb in P[i + 1:])[:10]
+        want = [(i + 1, a, b, d) for i, (d, a, b) in enumerate(allp)]
+        assert sorted(got.get(g, [])) == want, g
