@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import write_state
+
 
 def connected_components(edges: DataFrame, state_dir: str, src: str = "src", dst: str = "dst",
                          max_rounds: int = 10_000) -> DataFrame:
@@ -22,12 +24,12 @@ def connected_components(edges: DataFrame, state_dir: str, src: str = "src", dst
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(F.col("u") != F.col("v"))
     both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
     both_path = f"{state_dir}/edges"
-    both.write.mode("overwrite").parquet(both_path)
+    write_state(both, both_path)
     both = spark.read.parquet(both_path)
     labels = both.groupBy(F.col("u").alias("vertex")).agg(
         F.least(F.min("v"), F.first("u")).alias("label"))
     path = f"{state_dir}/labels_000"
-    labels.write.mode("overwrite").parquet(path)
+    write_state(labels, path)
     labels = spark.read.parquet(path)
     for r in range(1, max_rounds + 1):
         nbr = (both.join(labels.withColumnRenamed("vertex", "v").withColumnRenamed("label", "lv"), "v")
@@ -39,7 +41,7 @@ def connected_components(edges: DataFrame, state_dir: str, src: str = "src", dst
             F.col("s.m") == F.col("mv"), "left")
         new = jump.select("vertex", "label", F.least("m", F.coalesce("mm", "m")).alias("new_label"))
         path = f"{state_dir}/labels_{r:03d}"
-        new.write.mode("overwrite").parquet(path)
+        write_state(new, path)
         written = spark.read.parquet(path)
         changed = written.where(F.col("new_label") != F.col("label")).limit(1).count()
         labels = written.select("vertex", F.col("new_label").alias("label"))

@@ -26,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import write_state
+
 from tessera.functions.vectors import sq_dist
 
 
@@ -100,11 +102,15 @@ def cluster_sums(assigned: DataFrame, keys: list[str], width: int) -> DataFrame:
 
 
 def update(centroids: DataFrame, sums: DataFrame, keys: list[str]) -> DataFrame:
-    """keys, cluster, centroid (old), new_centroid, size: empty clusters keep their centroid."""
-    j = centroids.join(sums.select(*keys, "cluster", "size", "mean"), keys + ["cluster"], "left")
+    """keys, cluster, centroid (old), new_centroid, size, cluster_cost.
+
+    Empty clusters keep their centroid, with size and cost 0.
+    """
+    j = centroids.join(sums.select(*keys, "cluster", "size", "mean", "cost"), keys + ["cluster"], "left")
     return j.select(*keys, "cluster", "centroid",
                     F.coalesce(F.col("mean"), F.col("centroid")).alias("new_centroid"),
-                    F.coalesce(F.col("size"), F.lit(0)).cast("bigint").alias("size"))
+                    F.coalesce(F.col("size"), F.lit(0)).cast("bigint").alias("size"),
+                    F.coalesce(F.col("cost"), F.lit(0.0)).alias("cluster_cost"))
 
 
 def vector_width(points: DataFrame) -> int:
@@ -160,14 +166,14 @@ def lloyd(points: DataFrame, seeds: DataFrame, keys: list[str], state_dir: str,
         assigned = assign(pts, active, keys)
         sums = cluster_sums(assigned, keys, width)
         upd = update(active, sums, keys)
-        per_model = (upd.groupBy(*keys)
-                        .agg(F.sum(sq_dist(F.col("centroid"), F.col("new_centroid"))).alias("_shift"))
-                        .join(sums.groupBy(*keys).agg(F.sum("cost").alias("cost")), keys, "left"))
-        state = (upd.join(per_model, keys)
-                    .withColumn("cost", F.coalesce("cost", F.lit(0.0)))
+        # Per-model totals over the model's k centroid rows (a small window).
+        model = Window.partitionBy(*keys)
+        state = (upd.withColumn("_shift", F.sum(sq_dist(F.col("centroid"), F.col("new_centroid"))).over(model))
+                    .withColumn("cost", F.sum("cluster_cost").over(model))
+                    .drop("cluster_cost")
                     .withColumn("passes", F.lit(i))
                     .withColumn("_stop", (F.col("_shift") <= tol) | F.lit(i == max_iter)))
-        state.write.mode("overwrite").parquet(state_path(i))
+        write_state(state, state_path(i))
         mark_done(i)
         last = i
         active = next_centroids(i)

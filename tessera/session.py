@@ -82,3 +82,17 @@ def scratch_path(spark: SparkSession, job: str, run_id: str | None = None) -> st
 
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
+
+
+STATE_ROW_GROUP_BYTES = 16 * 1024 * 1024
+
+
+def write_state(df, path: str) -> None:
+    """Write an intermediate table with small row groups.
+
+    Iterative jobs read their state back every round; small row groups
+    keep each reading task's decode buffer small, so many concurrent
+    tasks fit in a modest heap.
+    """
+    (df.write.mode("overwrite").option("parquet.block.size", STATE_ROW_GROUP_BYTES)
+       .parquet(path))
