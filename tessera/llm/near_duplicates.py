@@ -33,12 +33,12 @@ from tessera.operators.components import connected_components
 from tessera.session import scratch_path, table_path, write_state
 
 COORDINATES = 64
-TREES = 8
+TREES = 16
 FIRST_LEVELS = 3
 MORE_LEVELS = 20
 NODE_ROWS = 2000
-#: Minwise agreement below which a pair at the threshold is practically never found (3.4 standard deviations).
-SLACK = 0.17
+#: Minwise agreement below which a pair at the threshold is practically never found (3.8 standard deviations).
+SLACK = 0.19
 #: Shingles compared in one task at most, but for one document's own.
 GROUP_SHINGLES = 4_000_000
 
