@@ -58,6 +58,16 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
     data: np.ndarray
+    sums: np.ndarray
+
+    def prefixes(self, size: int) -> np.ndarray:
+        """A hash of each word's first ``size`` bytes; 0 for shorter words."""
+        long = self.ends - self.starts >= size
+        starts = self.starts[long]
+        found = np.zeros(len(self.starts), np.uint64)
+        before = np.where(starts > 0, self.sums[starts - 1], np.uint64(0))
+        found[long] = mix((self.sums[starts + size - 1] - before) * _power_table(_INVERSE, len(self.data))[starts] + np.uint64(size))
+        return found
 
     def owners(self) -> np.ndarray:
         """The index of the text that each word belongs to."""
@@ -79,7 +89,7 @@ def words_of(texts: pa.Array, in_word: np.ndarray) -> Words:
     data, at = text_bytes(texts)
     if not len(data):
         none = np.zeros(0, np.int64)
-        return Words(none.view(np.uint64), np.zeros(len(texts) + 1, np.int64), none, none, data)
+        return Words(none.view(np.uint64), np.zeros(len(texts) + 1, np.int64), none, none, data, data.astype(np.uint64))
     inside = in_word[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
@@ -92,7 +102,7 @@ def words_of(texts: pa.Array, in_word: np.ndarray) -> Words:
     sums = np.cumsum(_BYTE_VALUE[lower] * _power_table(_BASE, len(data)))
     before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
     hashes = mix((sums[ends - 1] - before) * _power_table(_INVERSE, len(data))[starts])
-    return Words(hashes, np.searchsorted(starts, at), starts, ends, lower)
+    return Words(hashes, np.searchsorted(starts, at), starts, ends, lower, sums)
 
 
 def text_blocks(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
