@@ -57,7 +57,8 @@ class Words:
     offsets: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
-    data: np.ndarray
+    data: np.ndarray  # lower-cased bytes of all texts; text i starts at texts[i]
+    texts: np.ndarray
     sums: np.ndarray
 
     def prefixes(self, size: int) -> np.ndarray:
@@ -89,7 +90,7 @@ def words_of(texts: pa.Array, in_word: np.ndarray) -> Words:
     data, at = text_bytes(texts)
     if not len(data):
         none = np.zeros(0, np.int64)
-        return Words(none.view(np.uint64), np.zeros(len(texts) + 1, np.int64), none, none, data, data.astype(np.uint64))
+        return Words(none.view(np.uint64), np.zeros(len(texts) + 1, np.int64), none, none, data, at, data.astype(np.uint64))
     inside = in_word[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
@@ -102,7 +103,15 @@ def words_of(texts: pa.Array, in_word: np.ndarray) -> Words:
     sums = np.cumsum(_BYTE_VALUE[lower] * _power_table(_BASE, len(data)))
     before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
     hashes = mix((sums[ends - 1] - before) * _power_table(_INVERSE, len(data))[starts])
-    return Words(hashes, np.searchsorted(starts, at), starts, ends, lower, sums)
+    return Words(hashes, np.searchsorted(starts, at), starts, ends, lower, at, sums)
+
+
+def run_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every ``size`` consecutive bytes."""
+    if len(data) < size:
+        return np.zeros(0, np.uint64)
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE_VALUE[data] * _power_table(_BASE, len(data)))])
+    return mix((sums[size:] - sums[:-size]) * _power_table(_INVERSE, len(data))[:len(data) - size + 1])
 
 
 def text_blocks(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:

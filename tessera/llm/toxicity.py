@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.tokens import LETTERS, Words, per_block, signed, text_bytes, words_of
+from tessera.llm.tokens import LETTERS, Words, per_block, signed, words_of
 from tessera.session import scratch_path, table_path, write_state
 
 MAX_DOCUMENTS = 20_000
@@ -233,7 +233,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         opens[1:] = (np.diff(bad) > 1) | (np.diff(owner[bad]) > 0)
         closes = np.roll(opens, -1)
         points = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
-        of, text_start = owner[bad[opens]], points[text_bytes(batch.column("text"))[1]]
+        of, text_start = owner[bad[opens]], points[words.texts]
         spans = pa.StructArray.from_arrays([pa.array(points[words.starts[bad[opens]]] - text_start[of]),
                                             pa.array(points[words.ends[bad[closes]]] - text_start[of])], ["start", "end"])
         offsets = pa.array(np.searchsorted(of, np.arange(batch.num_rows + 1)).astype(np.int32))
