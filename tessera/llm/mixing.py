@@ -25,6 +25,7 @@ BLOCK_WORDS = 64
 SHARD_SLOTS = 4096
 #: Parts of a source whose running totals are taken apart, so that no task holds a whole source.
 PARTS = 1024
+ADDED = ("size", "source_size", "target", "pieces")
 WORD = r"[^\x20\x09-\x0D]+"
 #: Multipliers of the permutations; one that does not divide the length is always coprime to it.
 PRIMES = (1_000_003, 998_244_353, 15_485_863)
@@ -63,8 +64,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, block_words
 
     A piece says that ``n_words`` words from ``first_word`` (counted from 0) are taken ``copies`` times; its
     ``slots`` give the shard and slot of each copy.  ``docs`` needs ``doc_id``, ``text`` and ``source``; other
-    columns are kept.  Null and empty texts have no words and no pieces; a null source is a source of its own; repeated rows are separate
-    documents.  The same input always gives the same mix.
+    columns are kept unless named like an added one.  Null and empty texts have no words and no pieces; a
+    null source is a source of its own; repeated rows are separate documents.  The same input always gives the same mix.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "mixing")
@@ -109,7 +110,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, block_words
     pieces = F.when(F.col("size") > 0, F.transform(F.sequence(F.floor(F.col("_start") / block_words), last), piece))
     return (sized.join(plan, ["_key", "_part"]).withColumn("_start", start)
             .withColumn("pieces", F.filter(F.coalesce(pieces, F.array()), lambda p: p["copies"] > 0))
-            .select(*docs.columns, "size", "source_size", "target", "pieces"))
+            .select(*(c for c in docs.columns if c not in ADDED), *ADDED))
 
 
 def mixed_texts(mix: DataFrame) -> DataFrame:

@@ -136,12 +136,18 @@ def _fit_documents(rows: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 
 
 def _tag(model: ToxicityModel, words: Words) -> np.ndarray:
+    """Each token's marginal."""
     if not len(words.hashes):
         return np.zeros(0)
     table, flat = _sequences(words, model.features(words))
     return model.marginals(table)[0].reshape(-1)[flat]
 
 
+def _judge(model: ToxicityModel, words: Words, chances: np.ndarray) -> np.ndarray:
+    """Each document's score."""
+    return 1 / (1 + np.exp(-np.clip(_summary(words, chances) @ model.document, -30, 30)))
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame, allowed: Column | None = None) -> ToxicityModel:
     """Fit the model on documents with a label; ``allowed`` may hold label rows back by doc_id.
 
@@ -227,7 +233,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = words_of(batch.column("text"), LETTERS)
         chances, owner = _tag(shared.value, words), words.owners()
-        scores = 1 / (1 + np.exp(-np.clip(_summary(words, chances) @ shared.value.document, -30, 30)))
+        scores = _judge(shared.value, words, chances)
         bad = np.flatnonzero(chances >= 0.5)
         opens = np.ones(len(bad), bool)
         opens[1:] = (np.diff(bad) > 1) | (np.diff(owner[bad]) > 0)
@@ -244,6 +250,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         per_block(score), "doc_id long, score double, predicted int, spans array<struct<start: long, end: long>>")
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that score below 0.5."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words = words_of(batch.column("text"), LETTERS)
+        return batch.filter(pa.array(_judge(shared.value, words, _tag(shared.value, words)) < 0.5))
+
+    return docs.mapInArrow(per_block(keep), docs.schema)
+
+
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document; a fifth of the documents is held out of learning."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
