@@ -9,7 +9,7 @@ expected number of toxic tokens and its length; runs of tokens at 0.5 or more ar
 reported as offending spans.
 
 Learning uses a sample of at most ``MAX_DOCUMENTS`` labelled documents and
-``MAX_SEQUENCES`` sequences from them; scoring covers whole texts.
+about ``MAX_SEQUENCES`` sequences from them, never twice as many; scoring covers whole texts.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from tessera.llm.tokens import LETTERS, Words, per_block, signed, words_of
 from tessera.session import scratch_path, table_path, write_state
 
 MAX_DOCUMENTS = 20_000
-MAX_SEQUENCES = 20_000
+MAX_SEQUENCES = 12_000
 #: Words and beginnings with a weight of their own: those whose document counts differ most between the labels.
 VOCABULARY = 4_000
 #: Lengths in bytes of the beginnings that serve as features beside the whole word.
@@ -178,7 +178,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, allowed: Column | None =
         return pa.record_batch({"feature": pa.array(signed(counted)), "n": pa.array(np.bincount(at, minlength=len(counted))),
                                 "toxic": pa.array(np.bincount(at, toxic, len(counted)).astype(np.int64))})
 
-    sizes = sample.agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n")).first()
+    sizes = sample.agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n"), F.sum(F.length("text")).alias("characters")).first()
     expected = F.col("n") * (sizes["toxic"] or 0) / max(1, sizes["n"])
     surprise = (F.col("toxic") - expected) / F.sqrt(expected + 0.5)
     best = (sample.mapInArrow(per_block(spread), "feature long, n long, toxic long").groupBy("feature")
@@ -189,6 +189,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, allowed: Column | None =
     surprises = np.concatenate([[0, 0], best["surprise"].to_numpy(float)[order]])
     model = ToxicityModel(hashes[order], np.zeros(len(hashes) + 2), np.zeros((2, 2)))
 
+    # A token takes about six characters; sequences with a marked token are ten times as likely to be taken.
+    taken = min(1.0, MAX_SEQUENCES * SEQUENCE * 6 / max(1, sizes["characters"] or 0))
+
     def label(batch: pa.RecordBatch) -> pa.RecordBatch:
         """Mark the words that come near the most surprising one of their toxic document."""
         words = words_of(batch.column("text"), LETTERS)
@@ -201,13 +204,13 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, allowed: Column | None =
         states = np.zeros(len(table) * SEQUENCE, np.int8)
         states[flat] = marked
         states = states.reshape(-1, SEQUENCE)
-        return pa.record_batch({"features": pa.array([x.tobytes() for x in table], pa.binary()),
-                                "states": pa.array([x.tobytes() for x in states], pa.binary()), "marked": pa.array(states.any(axis=1))})
+        draw = (words.hashes[flat % SEQUENCE == 0] >> np.uint64(11)) / 2.0**53
+        keep = np.flatnonzero(draw < taken * np.where(states.any(axis=1), 10, 1))
+        return pa.record_batch({"features": pa.array([x.tobytes() for x in table[keep]], pa.binary()),
+                                "states": pa.array([x.tobytes() for x in states[keep]], pa.binary())})
 
-    # Sequences with a marked token are ten times as likely to be taken.
-    turn = F.pmod(F.xxhash64("features", "states"), F.lit(1 << 40)) * F.when(F.col("marked"), 1).otherwise(10)
-    rows = (sample.mapInArrow(per_block(label), "features binary, states binary, marked boolean")
-            .orderBy(turn).limit(MAX_SEQUENCES).select("features", "states").toPandas())
+    rows = (sample.mapInArrow(per_block(label), "features binary, states binary")
+            .orderBy(F.xxhash64("features", "states")).limit(2 * MAX_SEQUENCES).toPandas())
     if len(rows):
         table = np.frombuffer(b"".join(map(bytes, rows["features"])), np.int32).reshape(-1, SEQUENCE, 1 + len(PREFIXES))
         _train(model, table, np.frombuffer(b"".join(map(bytes, rows["states"])), np.int8).reshape(-1, SEQUENCE))
