@@ -118,13 +118,17 @@ def mixed_texts(mix: DataFrame) -> DataFrame:
 
     A document that a pass takes whole keeps its text as it is; otherwise words are joined by spaces.
     """
-    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
     passes = mix.withColumn("_pass", F.explode(F.sequence(F.lit(1), F.lit(MOST_REPEATS))))
     now = F.filter("pieces", lambda p: p["copies"] >= F.col("_pass"))
     n = F.aggregate("_now", F.lit(0).cast("long"), lambda total, p: total + p["n_words"])
-    cut = F.flatten(F.transform("_now", lambda p: F.slice(words, (p["first_word"] + 1).cast("int"), p["n_words"].cast("int"))))
+
+    def cut(words: Column) -> Column:
+        return F.flatten(F.transform("_now", lambda p: F.slice(words, (p["first_word"] + 1).cast("int"), p["n_words"].cast("int"))))
+
+    # Inside a one-element array the words are extracted once for all pieces.
+    joined = F.array_join(F.transform(F.array(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))), cut)[0], " ")
     return (passes.withColumn("_now", now).where(F.size("_now") > 0)
-            .withColumn("text", F.when(n == F.col("size"), F.col("text")).otherwise(F.array_join(cut, " "))))
+            .withColumn("text", F.when(n == F.col("size"), F.col("text")).otherwise(joined)))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
