@@ -46,5 +46,5 @@ def connected_components(edges: DataFrame, state_dir: str, src: str = "src", dst
         changed = written.where(F.col("new_label") != F.col("label")).limit(1).count()
         labels = written.select("vertex", F.col("new_label").alias("label"))
         if changed == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"labels still change after {max_rounds} rounds")

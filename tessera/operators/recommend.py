@@ -24,16 +24,12 @@ def als_fit(ratings: DataFrame, rank: int = 10, max_iter: int = 20, reg: float =
     return als.fit(ratings.select("user_id", "item_id", "rating"))
 
 
-def predict(model: ALSModel, pairs: DataFrame, clip: tuple[float, float] | None = None) -> DataFrame:
+def predict(model: ALSModel, pairs: DataFrame) -> DataFrame:
     """Add ``prediction`` (double); pairs with an unknown user or item are dropped.
 
-    The prediction is the dot product of the user's and item's factors;
-    with ``clip`` it is limited to the rating scale (low, high).
+    The prediction is the dot product of the user's and item's factors.
     """
     out = model.transform(pairs).withColumn("prediction", F.col("prediction").cast("double"))
-    if clip is not None:
-        out = out.withColumn("prediction", F.least(F.greatest("prediction", F.lit(float(clip[0]))),
-                                                   F.lit(float(clip[1]))))
     return out
 
 

@@ -1,69 +1,18 @@
-"""Approximate summaries that stay small however large the input grows."""
+"""Frequent items of a column."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SUMMARY_SCHEMA = "item STRING, count BIGINT, is_total BOOLEAN"
-
-
-def _misra_gries(capacity: int):
-    """Per-partition heavy-hitter summary with at most ``capacity`` counters.
-
-    Exact counts of the partition's items are reduced by the
-    (capacity+1)-th largest count, as a Misra-Gries summary is, so each
-    kept count underestimates the partition's true count by at most
-    T_p / (capacity + 1).  One extra row carries the partition's total T_p.
-    """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        total = 0
-        for batch in batches:
-            col = batch.iloc[:, 0]
-            total += len(col)
-            vc = col.value_counts(dropna=False)
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-            if len(counts) > 4 * capacity:
-                counts = _reduce(counts, capacity)
-        if counts is not None and len(counts):
-            counts = _reduce(counts, capacity)
-            yield pd.DataFrame({"item": counts.index.astype(object),
-                                "count": counts.values.astype("int64"),
-                                "is_total": False})
-        yield pd.DataFrame({"item": [None], "count": [total], "is_total": [True]})
-    return run
-
-
-def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
-    if len(counts) <= capacity:
-        return counts
-    ordered = counts.sort_values(ascending=False)
-    cut = ordered.iloc[capacity]
-    kept = ordered.iloc[:capacity] - cut
-    return kept[kept > 0]
-
 
-def heavy_hitters(df: DataFrame, col: str, support: float, capacity: int | None = None) -> DataFrame:
+def heavy_hitters(df: DataFrame, col: str, support: float) -> DataFrame:
     """word, n_approx for items making up at least ``support`` of all rows.
 
-    Each partition summarizes its items with ``capacity`` counters
-    (default 20/support), the summaries are summed per item, and items
-    whose summed estimate reaches 0.9 * support * T are reported.  With
-    capacity 20/support the summed estimate is below the true count by at
-    most T/(capacity+1) < 0.05 * support * T, so every item at ``support``
-    is reported, none below half of it is, and counts are within
-    0.05 * support * T.  Only the bounded summaries are shuffled.
+    Items are counted exactly: each task sums its own items first, so a frequent
+    item moves as one row per task.  The total is one row.
     """
-    capacity = capacity or int(20 / support)
-    summaries = df.select(F.col(col).cast("string")).mapInPandas(
-        _misra_gries(capacity), _SUMMARY_SCHEMA)
-    summed = summaries.groupBy("item", "is_total").agg(F.sum("count").alias("count"))
-    total = summed.where("is_total").select(F.col("count").alias("_t"), F.lit(0).alias("_k"))
-    items = summed.where(~F.col("is_total")).withColumn("_k", F.lit(0))
-    return (items.join(F.broadcast(total), "_k")
-                 .where(F.col("count") >= 0.9 * support * F.col("_t"))
-                 .select(F.col("item").alias("word"), F.col("count").cast("bigint").alias("n_approx")))
+    counts = df.groupBy(F.col(col).cast("string").alias("word")).agg(F.count(F.lit(1)).alias("n_approx"))
+    total = df.agg(F.count(F.lit(1)).alias("total"))
+    return (counts.join(F.broadcast(total), F.col("n_approx") >= support * F.col("total"))
+                  .select("word", "n_approx"))

@@ -17,7 +17,6 @@ from tessera.plans.rating_jobs import current
 from tessera.session import scratch_path
 
 HOLDOUT_START = datetime.datetime(2026, 6, 1)
-RATING_SCALE = (1.0, 5.0)
 
 
 def training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,16 +90,15 @@ def als_holdout_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """n_train, n_test, rmse of the model and of the mean training rating on later ratings.
 
     Trains on current ratings sent before June 2026 and scores the later
-    ones whose user and item were both seen in training.  Predictions are
-    clipped to the rating scale [1, 5], as any served prediction would be;
-    on sparse training data the raw dot product of an over-fitted rank-10
-    model can fall far outside it.
+    ones whose user and item were both seen in training.  A prediction is
+    the plain product of factors, as in the rank sweep; where users have few
+    ratings it can lie far outside the rating scale, and the error shows it.
     """
     train, test = _split(spark, tables_dir, require_sent_at=True)
     model = REC.als_fit(train)
     mean = train.agg(F.avg("rating").alias("m"), F.count(F.lit(1)).alias("n_train"),
                      F.lit(0).alias("_k"))
-    scored = REC.predict(model, test, clip=RATING_SCALE).withColumn("_k", F.lit(0)).join(mean, "_k")
+    scored = REC.predict(model, test).withColumn("_k", F.lit(0)).join(mean, "_k")
     err = scored.agg(F.count(F.lit(1)).alias("n_test"),
                      F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).alias("rmse"),
                      F.sqrt(F.avg(F.pow(F.col("rating") - F.col("m"), 2))).alias("rmse_mean"),

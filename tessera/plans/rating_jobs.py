@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import STRIP_PATTERN
 from tessera.operators.similarity import jaccard_join
+from tessera.operators.upsert import RatingsTable
 from tessera.plans.sql_fragments import RATINGS
 from tessera.session import scratch_path
 from tessera.sources import ratings as R
@@ -79,15 +80,15 @@ SELECT p.batch_id, r.n_rows, count(*)::BIGINT AS n_lines,
 FROM parsed_ratings p JOIN rowsn r USING (batch_id) GROUP BY p.batch_id, r.n_rows, r.first_received_at"""
 
 
-def merge_rating_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """user_id, item_id, rating, rated_at, n_ratings: every batch upserted into the table.
+def merge_rating_batches(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """user_id, item_id, rating, rated_at, n_ratings: the table after merging the feed's batches.
 
-    The whole feed is merged in one upsert into an empty table; the
-    incremental form (one batch at a time, replays skipped) is
-    ``tessera.operators.upsert.RatingsTable``, and both give this result.
+    ``table_dir`` names a ratings table to go on with; batches it has are not
+    merged again.  Without it a new table is made.
     """
-    cur = current(spark, tables_dir)
-    return cur.select("user_id", "item_id", "rating", "rated_at", "n_ratings")
+    table = RatingsTable(spark, table_dir or scratch_path(spark, "ratings_table"))
+    table.merge(raw_lines(spark, tables_dir))
+    return table.read()
 
 
 MERGE_RATING_BATCHES_SQL = "WITH " + RATINGS + """

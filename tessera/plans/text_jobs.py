@@ -453,7 +453,7 @@ def approx_line_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def heavy_hitter_words(spark: SparkSession, tables_dir: str, support: float = 0.001) -> DataFrame:
-    """word, n_approx for words making up at least ``support`` of all tokens."""
+    """word, n_approx for words making up at least ``support`` of all tokens; the counts are exact."""
     return heavy_hitters(corpus_tokens(spark, tables_dir).select("token"), "token", support)
 
 
@@ -479,7 +479,8 @@ def ingest_text_lines(spark: SparkSession, tables_dir: str,
     (table.repartitionByRange("book_id", "line_no").write.mode("overwrite")
           .option("partitionOverwriteMode", "dynamic").partitionBy("book_id").parquet(out_dir))
     written = spark.read.parquet(out_dir)
-    return written.select("book_id", "line_no", "line", "norm", "n_tokens", "n_copies",
+    # Reading folder names back gives the narrowest type that holds them.
+    return written.select(F.col("book_id").cast("bigint").alias("book_id"), "line_no", "line", "norm", "n_tokens", "n_copies",
                           "ingested_at")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tessera.functions.vectors import vec_text
 from tessera.sources.corpus import first_rows
 
-NUMBER = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def current_point_lines(raw: DataFrame) -> DataFrame:

@@ -4,10 +4,11 @@ import hashlib
 import uuid
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import kmeans as KM
-from tessera.operators.linkage import average_linkage
+from tessera.operators.linkage import average_linkage, merge_rounds
 
 FOUR = [(0, [1.0, 1.0]), (1, [3.0, 2.0]), (2, [6.0, 3.0]), (3, [8.0, 4.0])]
 
@@ -135,3 +136,21 @@ def test_closest_pairs_equal_brute_force(spark):
                       for i, (a, va) in enumerate(P) for b, vb in P[i + 1:])[:10]
         want = [(i + 1, a, b, d) for i, (d, a, b) in enumerate(allp)]
         assert sorted(got.get(g, [])) == want, g
+
+
+def test_linkage_ties_follow_node_order(spark, tmp_path):
+    equal = [(0, i, [1.0, 1.0]) for i in range(4)]
+    line = [(1, i, [float(i), 0.0]) for i in range(7)]
+    leaves = spark.createDataFrame(equal + line, "g INT, leaf BIGINT, vec ARRAY<DOUBLE>")
+    rows = average_linkage(leaves, ["g"], _state(tmp_path)).orderBy("g", "step").collect()
+    assert [(r.left_id, r.right_id) for r in rows if r.g == 0] == [(0, 1), (2, 3), (4, 5)]
+    want = _numpy_linkage(np.array([v for _, _, v in line]))
+    assert [(r.left_id, r.right_id, r.size) for r in rows if r.g == 1] == [(a, b, n) for _, a, b, _, n in want]
+
+
+def test_linkage_says_when_rounds_run_out(spark, tmp_path):
+    pairs = spark.createDataFrame([(0, 0, 1, 1.0, 1.0), (0, 0, 2, 5.0, 1.0), (0, 1, 2, 5.0, 1.0)],
+                                  "g INT, a BIGINT, b BIGINT, sum_dist DOUBLE, n_pairs DOUBLE")
+    sizes = spark.createDataFrame([(0, i, 1) for i in range(3)], "g INT, label BIGINT, size BIGINT")
+    with pytest.raises(RuntimeError):
+        merge_rounds(pairs, sizes, ["g"], _state(tmp_path), max_rounds=1)

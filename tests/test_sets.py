@@ -104,6 +104,4 @@ def test_heavy_hitters_bounds(spark):
     true = {}
     for w in words:
         true[w] = true.get(w, 0) + 1
-    assert all(w in got for w, n in true.items() if n >= 0.001 * T)
-    assert all(true[w] >= 0.0005 * T for w in got)
-    assert all(abs(got[w] - true[w]) <= 0.0001 * T for w in got)
+    assert got == {w: n for w, n in true.items() if n >= 0.001 * T}
