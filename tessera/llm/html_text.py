@@ -18,6 +18,7 @@ from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.llm.tokens import text_blocks
 from tessera.session import table_path
@@ -169,7 +170,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                 yield pa.record_batch({"page_id": block.column("page_id"), "url": block.column("url"),
                                        "text": pa.array(texts, pa.string()), "n_chars": pa.array([len(t) for t in texts], pa.int64())})
 
-    return pages.select("page_id", "url", "html").mapInArrow(run, "page_id long, url string, text string, n_chars long")
+    return pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html").mapInArrow(run, "page_id long, url string, text string, n_chars long")
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

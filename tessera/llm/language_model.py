@@ -35,7 +35,9 @@ CLASSES = 24
 END, START = CLASSES, CLASSES + 1
 SYMBOLS = CLASSES + 2
 FEATURES = 1 << 13
-UPDATES = 40
+UPDATES = 30
+#: An update moves by the gradient per token of a feature; rare features move less, and all are drawn to zero.
+MOMENTUM, RIDGE, DAMPING = 0.8, 3.0, 20.0
 FREQUENT = 1 << 17
 ADDED = 0.1
 _END_WORD = np.uint64(0x5E4D)
@@ -108,10 +110,7 @@ def _class_chances(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
 
 def _train_classes(histories: DataFrame) -> np.ndarray:
     """Weights of the class softmax.  histories: history, class, n; at most SYMBOLS**4 rows."""
-    weights, scale = np.zeros((FEATURES, CLASSES + 1)), np.full((FEATURES, CLASSES + 1), 1e-8)
-    total = histories.agg(F.sum("n")).first()[0]
-    if not total:
-        return weights
+    weights = step = np.zeros((FEATURES, CLASSES + 1))
     for _ in range(UPDATES):
         shared = histories.sparkSession.sparkContext.broadcast(weights)
 
@@ -124,16 +123,18 @@ def _train_classes(histories: DataFrame) -> np.ndarray:
                 np.add.at(seen, (at, table.column("class").to_numpy()), table.column("n").to_numpy())
                 features = _feature_rows(history)
                 missing = seen - seen.sum(axis=1, keepdims=True) * _class_chances(shared.value, features)
-                out = np.zeros_like(shared.value)
+                out = np.zeros((FEATURES, CLASSES + 2))  # the last column counts each feature's tokens
                 for column in features.T:
-                    np.add.at(out, column, missing)
+                    np.add.at(out, column, np.hstack([missing, seen.sum(axis=1, keepdims=True)]))
                 yield pa.record_batch({"slope": pa.array([out.astype(np.float32).tobytes()], pa.binary())})
 
-        found = sum(np.frombuffer(r["slope"], np.float32).astype(float) for r in histories.mapInArrow(slope, "slope binary").collect())
-        found = found.reshape(weights.shape) / total - 1e-7 * weights
-        scale = scale + found**2
-        weights = weights + 0.5 * found / np.sqrt(scale)
+        parts = [np.frombuffer(r["slope"], np.float32) for r in histories.mapInArrow(slope, "slope binary").collect()]
         shared.unpersist()
+        if not parts:
+            break
+        found = np.sum(parts, axis=0, dtype=float).reshape(FEATURES, -1)
+        step = MOMENTUM * step + (found[:, :-1] - RIDGE * weights) / (found[:, -1:] + DAMPING)
+        weights = weights + step
     return weights
 
 
