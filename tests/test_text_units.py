@@ -47,22 +47,15 @@ def _counts(spark, pairs):
 
 
 def test_report_tie_rules(spark):
-    # A made-up German line in which "ist" and "zu" occur twice.
-    text = ("dies ist ein kurzer text um zu uberpruefen ob das programm funktioniert "
-            "und die worte zaehlt es ist wichtig alles genau zu testen damit man sicher sein kann")
-    toks = text.split(" ")
-    df = spark.createDataFrame([(t,) for t in toks], "token STRING")
-    counts = W.word_counts(df)
+    tokens = "river stone cloud river tree cloud a ab abc lantern".split()
+    counts = W.word_counts(spark.createDataFrame([(t,) for t in tokens], "token STRING"))
     stats = W.count_stats(counts).first()
-    assert (stats.n_tokens, stats.n_words) == (len(toks), len(set(toks)))
-    top = [r.word for r in W.top_words(counts, 5).orderBy("rank").collect()]
-    # Count ties go to the later word: (2, "zu") > (2, "ist") > (1, "zaehlt") ...
-    assert top[:2] == ["zu", "ist"]
-    lt = W.longest_of_top(counts, 5).first()
-    best = max(top, key=len)
-    assert lt.word == best and lt.length == len(best)
-    mf = W.most_frequent_of_shortest(counts, 10).first()
-    assert mf.n == max(r.n for r in W.shortest_words(counts, 10).collect())
+    assert (stats.n_tokens, stats.n_words) == (10, 8)
+    # Count ties go to the later word.
+    assert [r.word for r in W.top_words(counts, 5).orderBy("rank").collect()] == ["river", "cloud", "tree", "stone", "lantern"]
+    longest = W.longest_of_top(counts, 5).first()
+    assert (longest.word, longest.length) == ("lantern", 7)
+    assert W.most_frequent_of_shortest(counts, 10).first().n == 2
 
 
 def test_only_empty_word_and_no_tokens(spark):
