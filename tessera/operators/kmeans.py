@@ -182,3 +182,26 @@ def lloyd(points: DataFrame, seeds: DataFrame, keys: list[str], state_dir: str,
                      .select(*keys, "cluster", "centroid", "size", "cost", "passes"))
     pts.unpersist()
     return finished
+
+
+def mean_silhouette(points: DataFrame, centroids: DataFrame, keys: list[str]) -> DataFrame:
+    """keys, silhouette: the mean silhouette of all points of a model, by squared distance.
+
+    The mean squared distance from a point to a cluster is its squared distance to the cluster's
+    mean plus the cluster's own mean squared spread, so no pair of points is ever formed.
+    A point alone in its cluster counts as 0.
+    """
+    assigned = assign(points, centroids.select(*keys, "cluster", "centroid"), keys)
+    sums = cluster_sums(assigned, keys, vector_width(points))
+    spread = F.greatest(F.lit(0.0), F.col("cost") / F.col("size") - sq_dist(F.col("centroid"), F.col("mean")))
+    clusters = (sums.join(centroids.select(*keys, "cluster", "centroid"), [*keys, "cluster"])
+                    .groupBy(*keys).agg(F.collect_list(F.struct("cluster", "size", "mean", spread.alias("spread"))).alias("_clusters")))
+    own = F.filter("_clusters", lambda c: c["cluster"] == F.col("cluster"))[0]
+    others = F.filter("_clusters", lambda c: c["cluster"] != F.col("cluster"))
+    distance = lambda c: sq_dist(F.col("vec"), c["mean"]) + c["spread"]
+    near = (assigned.join(clusters, keys)
+                    .select(*keys, own["size"].alias("_n"), distance(own).alias("_own"),
+                            F.array_min(F.transform(others, distance)).alias("b"))
+                    .withColumn("a", F.col("_own") * F.col("_n") / F.nullif(F.col("_n") - 1, F.lit(0))))
+    value = F.when((F.col("_n") > 1) & (F.greatest("a", "b") > 0), (F.col("b") - F.col("a")) / F.greatest("a", "b"))
+    return near.groupBy(*keys).agg(F.avg(F.coalesce(value, F.lit(0.0))).alias("silhouette"))

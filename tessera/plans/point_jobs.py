@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from tessera.functions.vectors import sq_dist, sq_dist_unrolled
 from tessera.operators import kmeans as KM
 from tessera.operators.closest import closest_pairs
+from tessera.operators.dendrogram import cut_labels, layout
 from tessera.operators.indexing import top_k_per_group, with_global_index
 from tessera.operators.linkage import average_linkage
+from tessera.operators.pairs import grouped_pairs
 from tessera.plans.sql_fragments import POINTS
 from tessera.session import scratch_path
 from tessera.sources import points as P
@@ -139,9 +141,7 @@ def write_point_files(spark: SparkSession, tables_dir: str, out_dir: str | None
 # --- pairwise distances ----------------------------------------------------
 
 def _pairs(pts: DataFrame, cond) -> DataFrame:
-    a = pts.select("dataset_id", F.col("line_no").alias("line_a"), F.col("vec").alias("vec_a"))
-    b = pts.select("dataset_id", F.col("line_no").alias("line_b"), F.col("vec").alias("vec_b"))
-    return a.join(b, KEY).where(cond)
+    return grouped_pairs(pts.withColumnRenamed("line_no", "line"), KEY, ["line", "vec"]).where(cond)
 
 
 def pairwise_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -339,6 +339,16 @@ def kmeans_point_datasets(spark: SparkSession, tables_dir: str, max_iter: int =
     return spark.read.parquet(out_dir)
 
 
+def _kmeans_by_k(pts: DataFrame, k_min: int, k_max: int, max_iter: int) -> tuple[DataFrame, DataFrame]:
+    """The points repeated for every k of their file, and the final clusters of every (file, k)."""
+    nd = pts.groupBy("dataset_id").agg(F.count_distinct("vec").alias("_nd")).where(F.col("_nd") >= k_min)
+    models = nd.select("dataset_id", F.explode(F.sequence(F.lit(k_min), F.least(F.lit(k_max), "_nd"))).alias("k"))
+    rep = pts.join(models, "dataset_id")
+    keys = ["dataset_id", "k"]
+    sd = KM.sample_seeds(rep, keys, F.col("k"), 1, k_max=k_max)
+    return rep, KM.lloyd(rep, sd, keys, scratch_path(pts.sparkSession, "kmeans_by_k"), max_iter=max_iter)
+
+
 def kmeans_cost_by_k(spark: SparkSession, tables_dir: str, k_max: int = K_LIMIT,
                      max_iter: int = 20) -> DataFrame:
     """dataset_id, k, cost, passes for every k from 1 to ``k_max`` (at most the distinct vectors).
@@ -347,17 +357,18 @@ def kmeans_cost_by_k(spark: SparkSession, tables_dir: str, k_max: int = K_LIMIT,
     passes: points are repeated once per k, which multiplies the data by
     at most ``k_max`` but keeps the pass count at ``max_iter``.
     """
-    pts = points(spark, tables_dir)
-    nd = pts.groupBy("dataset_id").agg(F.count_distinct("vec").alias("_nd"))
-    models = nd.select("dataset_id", F.explode(F.sequence(F.lit(1), F.least(F.lit(k_max), "_nd"))).alias("k"))
-    rep = pts.join(models, "dataset_id")
-    keys = ["dataset_id", "k"]
-    sd = KM.sample_seeds(rep, keys, F.col("k"), 1, k_max=k_max)
-    res = KM.lloyd(rep, sd, keys, scratch_path(spark, "kmeans_by_k"), max_iter=max_iter)
+    _, res = _kmeans_by_k(points(spark, tables_dir), 1, k_max, max_iter)
     return res.groupBy("dataset_id", F.col("k").cast("int").alias("k")).agg(
         F.first("cost").alias("cost"), F.first("passes").cast("int").alias("passes"))
 
 
+def point_silhouette(spark: SparkSession, tables_dir: str, k_max: int = K_LIMIT, max_iter: int = 20) -> DataFrame:
+    """dataset_id, k, silhouette: how well the final clusters for each k from 2 separate, to check the choice of k."""
+    rep, res = _kmeans_by_k(points(spark, tables_dir), 2, k_max, max_iter)
+    out = KM.mean_silhouette(rep, res, ["dataset_id", "k"])
+    return out.select("dataset_id", F.col("k").cast("int").alias("k"), "silhouette")
+
+
 def embedding_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """model, pid, vec: embeddings of the table's most common length (ties: the longer)."""
     emb = read_table(spark, tables_dir, "embeddings").where(F.col("embedding").isNotNull())
@@ -399,6 +410,26 @@ def average_linkage_tree(spark: SparkSession, tables_dir: str, out_dir: str | No
     return back.select(F.col("dataset_id").cast("bigint"), "step", "left_id", "right_id", "height", "size")
 
 
+def dendrogram_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """dataset_id, step, left_x, right_x, left_height, right_height, height: each file's tree as brackets to draw."""
+    return layout(average_linkage_tree(spark, tables_dir), KEY)
+
+
+def cluster_cut_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """dataset_id, line_no, by_count, by_height: flat clusters from each file's average-linkage tree.
+
+    ``by_count`` has k_hint clusters; ``by_height`` undoes merges above 0.7 of the tree's height.  A file
+    with one point has no merges; the point is cluster 0.
+    """
+    hints = datasets(spark, tables_dir).select("dataset_id", F.col("k_hint").alias("k"))
+    cut = cut_labels(average_linkage_tree(spark, tables_dir).join(hints, "dataset_id"), KEY)
+    leaves = point_index_by_line(spark, tables_dir).withColumnRenamed("idx", "leaf").join(hints, "dataset_id")
+    alone = F.col("by_height").isNull()
+    return leaves.join(cut, ["dataset_id", "leaf"], "left").select(
+        "dataset_id", "line_no", F.when(alone & (F.col("k") == 1), 0).otherwise(F.col("by_count")).alias("by_count"),
+        F.coalesce("by_height", F.lit(0)).alias("by_height"))
+
+
 def linkage_on_kmeans_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average-linkage tree over each file's non-empty k-means clusters, weighted by size.
 

@@ -96,6 +96,29 @@ SELECT user_id, item_id, rating, sent_at AS rated_at, n_ratings::BIGINT AS n_rat
 FROM current_ratings"""
 
 
+def rating_merge_log(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """batch_id, n_inserted, n_updated, n_kept: what each batch of the feed changed in the ratings table."""
+    table = RatingsTable(spark, table_dir or scratch_path(spark, "ratings_table"))
+    table.merge(raw_lines(spark, tables_dir))
+    return table.merged_batches()
+
+
+RATING_MERGE_LOG_SQL = "WITH " + RATINGS + """,
+arrivals AS (SELECT batch_id, row_number() OVER (ORDER BY min(received_at), batch_id) AS turn
+             FROM rating_lines GROUP BY batch_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id, item_id
+                                        ORDER BY sent_at NULLS FIRST, received_at, batch_id, line_no) AS place
+           FROM valid_ratings),
+best AS (SELECT user_id, item_id, turn, max(place) AS place FROM ranked JOIN arrivals USING (batch_id) GROUP BY 1, 2, 3),
+compared AS (SELECT b.turn, b.place, (SELECT max(o.place) FROM best o WHERE o.user_id = b.user_id
+                                      AND o.item_id = b.item_id AND o.turn < b.turn) AS before
+             FROM best b)
+SELECT batch_id, count(*) FILTER (WHERE place IS NOT NULL AND before IS NULL)::BIGINT AS n_inserted,
+       count(*) FILTER (WHERE place > before)::BIGINT AS n_updated,
+       count(*) FILTER (WHERE place < before)::BIGINT AS n_kept
+FROM arrivals LEFT JOIN compared USING (turn) GROUP BY batch_id"""
+
+
 def duplicate_rating_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs rated by two or more valid lines, with how their values disagree."""
     v = valid(spark, tables_dir)

@@ -227,6 +227,29 @@ SELECT token AS word, count(DISTINCT book_id)::BIGINT AS n_books, count(*)::BIGI
 FROM tokens GROUP BY 1"""
 
 
+def book_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """book_id, rank, word, n, n_books, score: the words that set each book apart from the others.
+
+    The score is n * ln(books / books with the word), so a word of every book never appears.
+    """
+    counts = W.word_counts(corpus_tokens(spark, tables_dir).where(F.col("token") != ""), ["book_id"])
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_books"))
+    books = read_table(spark, tables_dir, "text_lines").agg(F.count_distinct("book_id").alias("books"))
+    score = F.round(F.col("n") * F.log(F.col("books") / F.col("n_books")), 6)
+    scored = counts.join(spread, "word").crossJoin(books).withColumn("score", score).where(F.col("score") > 0)
+    top = top_k_per_group(scored, ["book_id"], k, [F.col("score").desc(), F.col("word")])
+    return top.select("book_id", "rank", "word", "n", "n_books", "score")
+
+
+BOOK_KEYWORDS_SQL = WORDS_PRELUDE + """,
+bc AS (SELECT book_id, token AS word, count(*)::BIGINT AS n FROM tokens WHERE token <> '' GROUP BY 1, 2),
+scored AS (SELECT *, round(n * ln((SELECT count(DISTINCT book_id) FROM text_lines) / n_books), 6) AS score
+           FROM (SELECT *, count(*) OVER (PARTITION BY word) AS n_books FROM bc))
+SELECT book_id, rank, word, n, n_books, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY book_id ORDER BY score DESC, word)::INTEGER AS rank
+  FROM scored WHERE score > 0) WHERE rank <= 10"""
+
+
 def word_trigrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """trigram, n: runs of three consecutive tokens within a line."""
     lines = W.normalized_lines(corpus(spark, tables_dir).select("book_id", "line_no", "line"))

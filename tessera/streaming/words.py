@@ -2,78 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tessera.operators import words as W
 from tessera.sources.tables import SCHEMAS
 from tessera.streaming.common import batch_path, read_stream, run_to_completion
 
-_CHANGE_SCHEMA = "book_id LONG, line_no LONG, line STRING, sign INT"
-_STATE_SCHEMA = "ingested_us LONG, line_null BOOLEAN, line STRING"
-
-
-def _keep_current(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per (book_id, line_no): keep the earliest-ingested row and emit line changes.
-
-    When an arriving row beats the stored one (earlier ingested_at, then
-    the least line, nulls last) the old line is retracted (sign -1) and the
-    new one added (+1); anything else adds nothing.  Times are compared as
-    integer microseconds.
-    """
-    best = None
-    if state.exists:
-        us, null, line = state.get
-        best = (int(us), bool(null), "" if line is None else line, line)
-    old = best
-    for pdf in batches:
-        micros = pd.to_datetime(pdf["ingested_at"]).astype("int64") // 1000
-        for us, line in zip(micros.tolist(), pdf["line"].tolist()):
-            null = line is None or (isinstance(line, float) and pd.isna(line))
-            cand = (us, null, "" if null else line, None if null else line)
-            if best is None or cand[:3] < best[:3]:
-                best = cand
-    if best is old:
-        return
-    state.update((best[0], best[1], best[3]))
-    rows = []
-    if old is not None:
-        rows.append((key[0], key[1], old[3], -1))
-    rows.append((key[0], key[1], best[3], 1))
-    yield pd.DataFrame(rows, columns=["book_id", "line_no", "line", "sign"])
-
 
-def stream_word_counts(spark: SparkSession, source_dir: str, deltas_dir: str, checkpoint_dir: str,
+def stream_word_counts(spark: SparkSession, source_dir: str, lines_dir: str, checkpoint_dir: str,
                        files_per_trigger: int | None = 1) -> DataFrame:
     """word, n: running counts of the current corpus lines.
 
-    The current line of each (book_id, line_no) lives in the checkpointed
-    state store, so a repeated key arriving later adds nothing and a
-    restart loses and repeats nothing.  Each micro-batch turns its line
-    changes into signed word-count deltas (normalized and tokenized in the
-    JVM) and writes them to a folder named by the micro-batch, so replays
-    are idempotent.  The queryable table is the sum of deltas per word.
+    The current line of each (book_id, line_no), the earliest ingested, is a streaming
+    aggregation in the checkpointed state store, so a restart loses and repeats nothing.
+    Each micro-batch normalizes the lines it touched and writes them to a folder of its own; the
+    counts are taken over the latest version of every line.
     """
     lines = read_stream(spark, source_dir, SCHEMAS["text_lines"], files_per_trigger)
-    changes = lines.groupBy("book_id", "line_no").applyInPandasWithState(
-        _keep_current, _CHANGE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    first = F.min(F.struct("ingested_at", F.col("line").isNull().alias("no_line"), "line")).alias("first")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        toks = W.tokens(W.normalized_lines(batch), ["sign"])
-        deltas = toks.groupBy(F.col("token").alias("word")).agg(F.sum("sign").cast("bigint").alias("dn"))
-        deltas.write.mode("overwrite").parquet(batch_path(deltas_dir, batch_id))
+        touched = batch.select("book_id", "line_no", F.col("first.line").alias("line"))
+        W.normalized_lines(touched).write.mode("overwrite").parquet(batch_path(lines_dir, batch_id))
 
-    run_to_completion(changes.writeStream.outputMode("append").foreachBatch(sink)
-                      .option("checkpointLocation", checkpoint_dir))
-    return running_counts(spark, deltas_dir)
+    run_to_completion(lines.groupBy("book_id", "line_no").agg(first).writeStream.outputMode("update")
+                      .foreachBatch(sink).option("checkpointLocation", checkpoint_dir))
+    return running_counts(spark, lines_dir)
 
 
-def running_counts(spark: SparkSession, deltas_dir: str) -> DataFrame:
-    """word, n from the delta log (words whose count fell to zero are gone)."""
-    d = spark.read.parquet(deltas_dir)
-    return (d.groupBy("word").agg(F.sum("dn").cast("bigint").alias("n"))
-             .where(F.col("n") > 0))
+def running_counts(spark: SparkSession, lines_dir: str) -> DataFrame:
+    """word, n over the lines written so far."""
+    versions = spark.read.parquet(lines_dir)
+    latest = versions.groupBy("book_id", "line_no").agg(F.max(F.struct("epoch", "norm")).alias("latest"))
+    return W.word_counts(W.tokens(latest.select("latest.norm"), []))
