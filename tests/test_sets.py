@@ -10,6 +10,8 @@ from tessera.operators.components import connected_components
 from tessera.operators.indexing import with_global_index
 from tessera.operators.similarity import jaccard_join
 from tessera.operators.sketches import heavy_hitters
+from tessera.plans.similarity_jobs import near_duplicate_passage_groups
+from tessera.sources.tables import SCHEMAS
 
 
 def _brute(sets, t):
@@ -105,3 +107,14 @@ def test_heavy_hitters_bounds(spark):
     for w in words:
         true[w] = true.get(w, 0) + 1
     assert got == {w: n for w, n in true.items() if n >= 0.001 * T}
+
+
+def test_groups_of_copies_and_near_copies(spark, tmp_path):
+    # Made-up passages: copies of two linked texts, a lone pair of copies, and texts without a partner.
+    a = "the quick brown fox jumps over the lazy dog near the quiet river bank"
+    texts = [a, "entirely different words stand here", a + "s", a, "short", "short", None, "copy of a note", "copy of a note", a + "s"]
+    rows = [(20 - i, 1, t, None) for i, t in enumerate(texts)]
+    tables = str(tmp_path / uuid.uuid4().hex)
+    spark.createDataFrame(rows, SCHEMAS["passages"]).write.parquet(f"{tables}/passages.parquet")
+    got = sorted(map(tuple, near_duplicate_passage_groups(spark, tables).collect()))
+    assert got == [(11, 11, 4), (12, 12, 2), (13, 12, 2), (17, 11, 4), (18, 11, 4), (20, 11, 4)]
