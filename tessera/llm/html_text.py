@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -41,6 +42,9 @@ STOP_WORDS = frozenset(
     "au aux avec ce dans du elle est et il la le les ne pas par pour que qui sur un une "
     "al como con de del el en es las lo los más no para pero por se su una y".split())
 
+#: Where a tag, comment or declaration starts.
+MARKUP_START = re.compile("<[A-Za-z/!?]")
+
 LONG_WORDS = 25
 SHORT_WORDS = 8
 STOP_SHARE = 0.2
@@ -62,6 +66,7 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[_Block] = []
         self.open: list[tuple[str, bool, bool, int]] = []  # tag, silent, excluded, region
+        self.n_open: Counter[str] = Counter()  # how often each tag is in self.open
         self.silent = self.excluded = False
         self.region = self.regions = 0
         self.links = 0
@@ -86,6 +91,7 @@ class _Blocks(HTMLParser):
         if tag == "p" and self.open and self.open[-1][0] == "p":
             self.leave(len(self.open) - 1)
         self.open.append((tag, self.silent, self.excluded, self.region))
+        self.n_open[tag] += 1
         self.silent |= tag in SILENT_TAGS or any(k == "hidden" for k, _ in attrs)
         named = any(k in ("class", "id", "role") and v and BOILERPLATE_NAMES.search(v) for k, v in attrs)
         if tag in ("article", "main") and not self.region:
@@ -96,6 +102,7 @@ class _Blocks(HTMLParser):
 
     def leave(self, depth: int) -> None:
         _, self.silent, self.excluded, self.region = self.open[depth]
+        self.n_open.subtract(tag for tag, *_ in self.open[depth:])
         del self.open[depth:]
 
     def handle_endtag(self, tag: str) -> None:
@@ -103,10 +110,15 @@ class _Blocks(HTMLParser):
             self.cut()
         if tag == "a":
             self.links = max(0, self.links - 1)
-        for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth][0] == tag:
-                self.leave(depth)
-                break
+        if self.n_open[tag]:
+            depth = len(self.open) - 1
+            while self.open[depth][0] != tag:
+                depth -= 1
+            self.leave(depth)
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip sections such as ``<![if IE]>`` as a browser does, whatever they hold."""
+        return self.parse_bogus_comment(i)
 
     def handle_data(self, data: str) -> None:
         if not self.silent:
@@ -149,8 +161,11 @@ def _second_pass(blocks: list[_Block], labels: list[bool | None]) -> Iterator[bo
 
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, one per line; empty for null and empty pages."""
+    html = html or ""
+    # Markup that the page's end cuts off is no text; the parser would search the whole rest for its end again and again.
+    unfinished = MARKUP_START.search(html, html.rfind(">") + 1)
     parser = _Blocks()
-    parser.feed(html or "")
+    parser.feed(html[:unfinished.start()] if unfinished else html)
     parser.close()
     parser.cut()
     labels = [_first_pass(b) for b in parser.blocks]

@@ -129,6 +129,13 @@ def test_main_text(spark):
     assert got[3] == got[4] and got[3][1].endswith("no article\nIts end.") and not got[3][1].startswith("one")
 
 
+def test_main_text_of_broken_markup():
+    # Made-up broken pages.
+    assert html_text.main_text("<article><![if !IE]>one two<![endif]> three<![oops[ four</article>") == "one two three"
+    assert html_text.main_text("<article>one two<a href='") == "one two"
+    assert html_text.main_text("<article>" + "<li>x</b>" * 30_000 + "<a " * 30_000).count("x") == 30_000
+
+
 def test_license_spans(spark):
     apache = licenses.TEMPLATES["Apache-2.0 header"]
     texts = [(1, f"é ka lo. {licenses.TEMPLATES['MIT']}. {licenses.TEMPLATES['MIT']}!"), (2, apache.replace("obtain a copy", "get one").upper()), (3, "the license of the version")] + ODD
