@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import recommend as REC
-from tessera.plans.rating_jobs import current
+from tessera.plans.rating_jobs import current, raw_lines
 from tessera.session import scratch_path
+from tessera.sources import ratings as R
+from tessera.sources.tables import write_parsed
 
 HOLDOUT_START = datetime.datetime(2026, 6, 1)
 
@@ -23,16 +25,18 @@ def training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current(spark, tables_dir).select("user_id", "item_id", "rating", "rated_at")
 
 
-def als_rating_model_mse(spark: SparkSession, tables_dir: str,
-                         factors_dir: str | None = None) -> DataFrame:
+def als_rating_model_mse(spark: SparkSession, tables_dir: str, factors_dir: str | None = None,
+                         parsed_dir: str | None = None) -> DataFrame:
     """n_ratings, n_users, n_items, rating_variance, mse of a rank-10 model on its training pairs.
 
-    The training set is written once (cutting the parse and merge
-    lineage), the model's factors are saved to ``factors_dir``, and every
-    training pair is scored once.
+    The feed is parsed once to ``parsed_dir``, where invalid lines stay in
+    quarantine (``valid=false``).  The training set is written once, the model's factors are saved
+    to ``factors_dir``, and every training pair is scored once.
     """
+    parsed = write_parsed(R.parsed_ratings(raw_lines(spark, tables_dir)), parsed_dir or scratch_path(spark, "parsed_ratings"))
     train_dir = scratch_path(spark, "als_train")
-    training_set(spark, tables_dir).write.mode("overwrite").parquet(train_dir)
+    (R.current_ratings(parsed.where("valid"))
+      .select("user_id", "item_id", "rating", "rated_at").write.mode("overwrite").parquet(train_dir))
     train = spark.read.parquet(train_dir)
     model = REC.als_fit(train)
     REC.factors_table(model).write.mode("overwrite").parquet(

@@ -20,7 +20,7 @@ from tessera.operators.pairs import grouped_pairs
 from tessera.plans.sql_fragments import POINTS
 from tessera.session import scratch_path
 from tessera.sources import points as P
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, write_parsed
 
 KEY = ["dataset_id"]
 K_LIMIT = 10
@@ -37,7 +37,11 @@ def parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """dataset_id, pid (= line_no), line_no, dims, k_hint, vec of the valid points."""
-    return (parsed(spark, tables_dir).where("valid")
+    return _valid(parsed(spark, tables_dir))
+
+
+def _valid(lines: DataFrame) -> DataFrame:
+    return (lines.where("valid")
             .select("dataset_id", F.col("line_no").alias("pid"), "line_no", "dims", "k_hint", "vec"))
 
 
@@ -57,10 +61,8 @@ def parse_point_lines(spark: SparkSession, tables_dir: str, out_dir: str | None
     raw line).  Bad lines never fail the job.
     """
     out_dir = out_dir or scratch_path(spark, "parsed_points")
-    (parsed(spark, tables_dir).select("dataset_id", "line_no", "line", "vec", "valid")
-        .write.mode("overwrite").partitionBy("valid").parquet(out_dir))
-    back = spark.read.parquet(out_dir)
-    return back.select("dataset_id", "line_no", F.col("valid").cast("boolean").alias("valid"), "vec")
+    lines = parsed(spark, tables_dir).select("dataset_id", "line_no", "line", "vec", "valid")
+    return write_parsed(lines, out_dir).select("dataset_id", "line_no", "valid", "vec")
 
 
 PARSE_POINT_LINES_SQL = "WITH " + POINTS + """
@@ -321,16 +323,18 @@ SELECT dataset_id, count(*)::BIGINT AS n_points, sum(sq_dist) AS cost FROM neare
 # --- full k-means and linkage ----------------------------------------------
 
 def kmeans_point_datasets(spark: SparkSession, tables_dir: str, max_iter: int = 20, seed: int = 1,
-                          state_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+                          state_dir: str | None = None, out_dir: str | None = None,
+                          parsed_dir: str | None = None) -> DataFrame:
     """dataset_id, cluster, centroid, size, cost: k-means with k = k_hint on every file.
 
-    Parses against the declared width (invalid lines quarantined by
-    ``parse_point_lines``), seeds with ``seed``, caches the points across
+    Parses against the declared width into ``parsed_dir``, where invalid lines stay
+    in quarantine (``valid=false``), seeds with ``seed``, caches the points across
     passes, saves the centroids after each pass under ``state_dir`` (a
     rerun with the same folder resumes) and writes the final centroids
     table to ``out_dir``.
     """
-    pts = points(spark, tables_dir).where(F.col("k_hint").isNotNull())
+    lines = write_parsed(parsed(spark, tables_dir), parsed_dir or scratch_path(spark, "parsed_points"))
+    pts = _valid(lines).where(F.col("k_hint").isNotNull())
     sd = seeds(pts, seed=seed)
     res = KM.lloyd(pts, sd, KEY, state_dir or scratch_path(spark, "kmeans"), max_iter=max_iter)
     out = res.select("dataset_id", "cluster", "centroid", "size", "cost")

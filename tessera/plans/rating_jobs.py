@@ -11,7 +11,7 @@ from tessera.operators.upsert import RatingsTable
 from tessera.plans.sql_fragments import RATINGS
 from tessera.session import scratch_path
 from tessera.sources import ratings as R
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, write_parsed
 
 
 def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,11 +36,8 @@ def parse_rating_lines(spark: SparkSession, tables_dir: str, out_dir: str | None
     """
     out_dir = out_dir or scratch_path(spark, "parsed_ratings")
     parsed = R.parsed_ratings(raw_lines(spark, tables_dir))
-    (parsed.select("batch_id", "line_no", "line", "user_id", "item_id", "rating", "sent_at", "valid")
-           .write.mode("overwrite").partitionBy("valid").parquet(out_dir))
-    back = spark.read.parquet(out_dir)
-    return back.select("batch_id", "line_no", F.col("valid").cast("boolean").alias("valid"),
-                       "user_id", "item_id", "rating", "sent_at")
+    lines = write_parsed(parsed.select("batch_id", "line_no", "line", "user_id", "item_id", "rating", "sent_at", "valid"), out_dir)
+    return lines.select("batch_id", "line_no", "valid", "user_id", "item_id", "rating", "sent_at")
 
 
 PARSE_RATING_LINES_SQL = "WITH " + RATINGS + """

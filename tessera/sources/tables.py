@@ -31,3 +31,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(tables_dir, name))
+
+
+def write_parsed(parsed: DataFrame, out_dir: str) -> DataFrame:
+    """Write parsed lines by their boolean ``valid`` and read them back.
+
+    The folder ``valid=true`` is the table, ``valid=false`` the quarantine.
+    """
+    parsed.write.mode("overwrite").partitionBy("valid").parquet(out_dir)
+    return parsed.sparkSession.read.schema(parsed.schema).parquet(out_dir)

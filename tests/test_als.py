@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tessera.operators import recommend as REC
+from tessera.plans import als_jobs
 
 
 def test_parity_matrix(spark):
@@ -37,3 +38,19 @@ def test_recommendations_skip_rated_items(spark):
     for u, got in by_user.items():
         cands = sorted(((-(users[u] @ items[i]), i) for i in items if (u, i) not in rated))[:10]
         assert [r.item_id for r in sorted(got, key=lambda r: r.rank)] == [i for _, i in cands]
+
+
+def test_training_error_and_quarantine(spark, sf001, tmp_path):
+    parsed = str(tmp_path / "parsed")
+    row = als_jobs.als_rating_model_mse(spark, sf001, parsed_dir=parsed).first()
+    assert 0 <= row.mse <= 0.5 * row.rating_variance
+    assert spark.read.parquet(f"{parsed}/valid=false").where("line LIKE '%a%'").count() > 0
+
+
+def test_held_out_error_matches_the_rank_sweep(spark, sf01):
+    # Both jobs train the same rank-10 model on the same split and must agree on its error.
+    held_out = als_jobs.als_holdout_rmse(spark, sf01).first()
+    sweep = {r["rank"]: r for r in als_jobs.als_rank_sweep(spark, sf01, ranks=(2, 10)).collect()}
+    assert held_out.n_train > held_out.n_test > 0
+    assert abs(sweep[10].test_rmse - held_out.rmse) < 0.05 * held_out.rmse
+    assert sweep[10].train_mse < sweep[2].train_mse

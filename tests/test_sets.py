@@ -10,6 +10,7 @@ from tessera.operators.components import connected_components
 from tessera.operators.indexing import with_global_index
 from tessera.operators.similarity import jaccard_join
 from tessera.operators.sketches import heavy_hitters
+from tessera.plans import similarity_jobs
 from tessera.plans.similarity_jobs import near_duplicate_passage_groups
 from tessera.sources.tables import SCHEMAS
 
@@ -118,3 +119,11 @@ def test_groups_of_copies_and_near_copies(spark, tmp_path):
     spark.createDataFrame(rows, SCHEMAS["passages"]).write.parquet(f"{tables}/passages.parquet")
     got = sorted(map(tuple, near_duplicate_passage_groups(spark, tables).collect()))
     assert got == [(11, 11, 4), (12, 12, 2), (13, 12, 2), (17, 11, 4), (18, 11, 4), (20, 11, 4)]
+
+
+def test_minhash_finds_what_the_exact_join_finds(spark, sf001):
+    exact = {(r.passage_a, r.passage_b): r.jaccard for r in similarity_jobs.similar_passages(spark, sf001, 0.5).collect()}
+    found = {(r.passage_a, r.passage_b): r.est_jaccard for r in similarity_jobs.minhash_similar_passages(spark, sf001).collect()}
+    close = {pair for pair, j in exact.items() if j >= 0.9}
+    assert close and close <= set(found)
+    assert all(abs(estimate - exact.get(pair, 0)) < 0.15 for pair, estimate in found.items())

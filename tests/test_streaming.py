@@ -8,7 +8,9 @@ from tessera.plans import rating_jobs
 from tessera.sources import ratings as R
 from tessera.sources.corpus import current_lines
 from tessera.operators import words as W
-from tessera.streaming.ratings import stream_current_ratings, stream_rating_dedup
+from tessera.streaming.ratings import stream_current_ratings, stream_item_rating_windows, stream_rating_dedup
+from tessera.sources.tables import SCHEMAS
+from tessera.streaming.passages import stream_near_duplicate_flags
 from tessera.streaming.words import stream_word_counts
 
 
@@ -57,3 +59,39 @@ def test_rating_streams_equal_batch(spark, sf001, tmp_path):
     cur = stream_current_ratings(spark, land, f"{base}/changes", f"{base}/ck2")
     batch = rating_jobs.merge_rating_batches(spark, sf001)
     assert sorted(map(tuple, cur.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_daily_windows_drop_late_lines_and_replays(spark, tmp_path):
+    t = lambda d, h=0: dt.datetime(2026, 3, d, h)
+    schema = "batch_id BIGINT, line_no INT, line STRING, sent_at TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ"
+    # Made-up lines: item 5 on the 1st gets two ratings in time; the 9th closes that day.
+    files = [
+        [(1, 1, "7,5,4", t(1, 1), t(1, 2)), (1, 2, "user,item,rating", None, t(1, 2)), (1, 3, "8,5,2", t(1, 3), t(1, 4))],
+        [(2, 1, "9,6,3", t(9), t(9, 1)), (2, 2, "6,5,1", t(1, 5), t(9, 1)), (1, 1, "7,5,4", t(1, 1), t(9, 1))],
+        [(3, 1, "9,5,5", t(1, 6), t(9, 2)), (3, 2, "9,5,5", t(8), t(9, 2)), (1, 3, "1,6,1", t(9), t(9, 2)), (3, 3, "2,6,4", None, t(9, 2))],
+    ]
+    land, base = str(tmp_path / "landing"), str(tmp_path / uuid.uuid4().hex)
+    os.makedirs(land)
+    for i, rows in enumerate(files):
+        _land(spark, spark.createDataFrame(rows, schema), land, f"w{i}", 1_700_000_000 + i)
+        got = stream_item_rating_windows(spark, land, f"{base}/out", f"{base}/ck")  # every file after a restart
+    day = lambda d: dt.date(2026, 3, d)
+    # (2, 2) is in time: nothing newer was received strictly before it.
+    assert sorted(map(tuple, got.collect())) == [(5, day(1), 3, 7 / 3), (5, day(8), 1, 5.0), (6, day(9), 1, 3.0)]
+    closed = spark.read.parquet(f"{base}/out/closed").select("item_id", "n").collect()
+    assert [tuple(r) for r in closed] == [(5, 3)]
+
+
+def test_passages_are_flagged_with_their_first_near_copy(spark, tmp_path):
+    schema = "passage_id BIGINT, text STRING, created_at TIMESTAMP_NTZ"
+    # Made-up passages; 3 and 5 nearly copy 1, 6 copies 4.
+    base_text, other = "the quick brown fox jumps over the lazy dog by the river " * 2, "an entirely different sentence about winter mornings"
+    files = [[(1, base_text), (2, "short but fine text")], [(3, base_text + "!"), (4, other), (7, None)], [(5, base_text + "?"), (6, other), (8, "tiny")]]
+    land, base = str(tmp_path / "landing"), str(tmp_path / uuid.uuid4().hex)
+    os.makedirs(land)
+    columns = SCHEMAS["passages"]
+    for i, rows in enumerate(files):
+        df = spark.createDataFrame([(p, x, dt.datetime(2026, 1, 1 + i)) for p, x in rows], schema)
+        _land(spark, spark.createDataFrame([], columns).unionByName(df, allowMissingColumns=True), land, f"p{i}", 1_700_000_000 + i)
+        got = stream_near_duplicate_flags(spark, land, f"{base}/index", f"{base}/sink", f"{base}/ck")
+    assert {r.passage_id: r.dup_of for r in got.collect()} == {1: None, 2: None, 3: 1, 4: None, 5: 1, 6: 4}
