@@ -1,45 +1,55 @@
 """Score texts with a hashed maximum-entropy language model.
 
-The next token's probability has two factors: that of its class given the three classes
-before it, and that of the token within its class.
+The next token's probability has two factors: that of its class and that of the token within
+its class.  Both depend on the words before it.
 
 *Classes.*  Words are dealt to ``SUFFIXES`` buckets by their last two bytes, and buckets that
 keep the same company (words before and after) are merged into ``CLASSES`` classes.  The end of a
 text is a class of its own.
 
-*Class model.*  A softmax over classes with n-gram and skip features of the history, hashed to
-``FEATURES`` rows of weights.  All training tokens enter through the counts of their class
-histories, a table of bounded size; executors hold its parts and return their gradients in each update.
+*Decisions.*  A binary tree leads to the classes and on to the words of each class, by short ways to
+frequent ones.  Each fork is a two-way softmax, so the model sums to one without a pass over the vocabulary.
+The ``FREQUENT`` most frequent words have leaves of their own; the others of a class share ``GROUPS`` leaves,
+in which relative frequencies (with 0.1 added to each count and one unknown word) tell them apart.
 
-*Words in a class.*  Relative frequencies with 0.1 added to each count and one unknown word per
-class, so the whole model sums to one.
+*Features.*  A fork starts from the words counted on its sides and adds a weight for each n-gram and skip
+feature of the three words before.  The table of hashed weights grows with the training texts.
 
-Scoring walks over hashed words in NumPy batches.  The counts of the ``FREQUENT`` most frequent words are
+*Training.*  Every training text enters one of ``UPDATES`` updates.  Tasks sum the gradients of their texts, and the
+sums are added up by stretches of the table.
+
+Scoring walks over hashed words in NumPy batches.  The counts of the most frequent words are
 known to every task; those of the others are joined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.tokens import NON_SPACE, Words, lists, per_block, signed, text_blocks, words_of
+from tessera.llm.tokens import NON_SPACE, Words, lists, mix, per_block, signed, text_blocks, words_of
 from tessera.session import scratch_path, table_path, write_state
 
 SUFFIXES = 256
 CLASSES = 24
 END, START = CLASSES, CLASSES + 1
-SYMBOLS = CLASSES + 2
-FEATURES = 1 << 13
-UPDATES = 30
-#: An update moves by the gradient per token of a feature; rare features move less, and all are drawn to zero.
-MOMENTUM, RIDGE, DAMPING = 0.8, 3.0, 20.0
 FREQUENT = 1 << 17
+GROUPS = 64
 ADDED = 0.1
+UPDATES = 6
+#: Features overlap, so an update moves each weight by a part of its own best step, at most by LONGEST; rare features move less.
+OVERLAP, RIDGE, LONGEST = 4.0, 2.0, 1.0
+#: The table has about one weight for so many training tokens, within these powers of two.
+TOKENS_A_WEIGHT, LEAST_BITS, MOST_BITS = 12, 18, 23
+STRETCH = 1 << 12
+#: Tokens whose decisions are held in memory at once.
+TOKENS_AT_ONCE = 1 << 12
 _END_WORD = np.uint64(0x5E4D)
 
 
@@ -82,59 +92,152 @@ def _merge_suffixes(pairs: np.ndarray) -> np.ndarray:
     return label
 
 
-def _histories(words: Words, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every token, ends included: the number of its three-class history, its class, and its text."""
+@dataclass
+class Tree:
+    """Ways to the leaves: those of leaf i are ``steps[offsets[i]:offsets[i + 1]]``, each twice the fork plus the side taken."""
+
+    offsets: np.ndarray
+    steps: np.ndarray
+    start: np.ndarray  # log odds of side 1 at each fork by counts alone
+
+
+def _grow_tree(counts: np.ndarray, classes: np.ndarray) -> Tree:
+    """Huffman trees over the leaves of each class, joined by one over the classes."""
+    n = len(counts)
+    mass, parent, side = counts.tolist(), [0] * n, [0] * n
+
+    def join(nodes: list[int]) -> int:
+        heap = [(mass[i], i) for i in nodes]
+        heapify(heap)
+        while len(heap) > 1:
+            new = len(mass)
+            pair = heappop(heap), heappop(heap)
+            for which, (_, node) in enumerate(pair):
+                parent[node], side[node] = new, which
+            mass.append(pair[0][0] + pair[1][0])
+            parent.append(new)
+            side.append(0)
+            heappush(heap, (mass[new], new))
+        return heap[0][1]
+
+    order = np.argsort(classes, kind="stable")
+    root = join([join(part.tolist()) for part in np.split(order, np.flatnonzero(np.diff(classes[order])) + 1)])
+    parents, sides, masses = np.array(parent), np.array(side), np.array(mass, float)
+    leaves, at, found = np.arange(n), np.arange(n), []
+    while len(leaves):
+        found.append((leaves, (parents[at] - n) * 2 + sides[at]))
+        on = parents[at] != root
+        leaves, at = leaves[on], parents[at][on]
+    owners, steps = (np.concatenate(x) for x in zip(*found))
+    weight = np.zeros((2, len(mass) - n))
+    below = np.flatnonzero(np.arange(len(mass)) != root)
+    weight[sides[below], parents[below] - n] = masses[below]
+    return Tree(np.searchsorted(np.sort(owners), np.arange(n + 1)), steps[np.argsort(owners, kind="stable")].astype(np.int32),
+                np.log((weight[1] + ADDED) / (weight[0] + ADDED)).astype(np.float32))
+
+
+@dataclass
+class Vocabulary:
+    """Classes of suffix buckets, and the frequent words in hash order with their counts.
+
+    Leaves are numbered: frequent words first, then GROUPS for each class, then the end of a text.
+    """
+
+    classes: np.ndarray
+    known: np.ndarray
+    counts: np.ndarray
+    tree: Tree
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's place among the frequent ones, and whether it is one."""
+        at = np.minimum(np.searchsorted(self.known, hashes), max(0, len(self.known) - 1))
+        return at, self.known[at] == hashes if len(self.known) else np.zeros(len(at), bool)
+
+
+def _shared_leaf(classes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return classes * GROUPS + (hashes % np.uint64(GROUPS)).astype(np.int64)
+
+
+def _contexts(words: Words, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every token, ends included: its hashed features (one row a feature), its leaf, and its text."""
     n = len(words.offsets) - 1
     starts = words.offsets + 4 * np.arange(n + 1)  # three starts before and one end behind each text
-    line = np.full(starts[-1], START)
     owner = words.owners()
-    line[np.arange(len(owner)) + 4 * owner + 3] = classes[_suffixes(words)]
-    line[starts[1:] - 1] = END
-    at = np.flatnonzero(line != START)
-    return (line[at - 3] * SYMBOLS + line[at - 2]) * SYMBOLS + line[at - 1], line[at], np.repeat(np.arange(n), np.diff(words.offsets) + 1)
-
-
-def _feature_rows(history: np.ndarray) -> np.ndarray:
-    """Hashed features of histories: none, single classes, and pairs and triples with and without gaps."""
-    third, second, first = history // SYMBOLS**2, history // SYMBOLS % SYMBOLS, history % SYMBOLS
-    none = np.full_like(first, START + 1)
-    groups = [(none, none, none), (none, none, first), (none, second, none), (third, none, none), (none, second, first), (third, none, first), (third, second, first)]
-    return np.stack([(((a * 31 + b) * 31 + c) * 2654435761 + kind * 40503 >> 7) % FEATURES for kind, (a, b, c) in enumerate(groups)], axis=1)
-
-
-def _class_chances(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    logits = weights[features].sum(axis=1)
-    logits = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return logits / logits.sum(axis=1, keepdims=True)
-
-
-def _train_classes(histories: DataFrame) -> np.ndarray:
-    """Weights of the class softmax.  histories: history, class, n; at most SYMBOLS**4 rows."""
-    weights = step = np.zeros((FEATURES, CLASSES + 1))
-    for _ in range(UPDATES):
-        shared = histories.sparkSession.sparkContext.broadcast(weights)
-
-        def slope(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            parts = [b for b in batches if b.num_rows]
-            if parts:
-                table = pa.Table.from_batches(parts)
-                history, at = np.unique(table.column("history").to_numpy(), return_inverse=True)
-                seen = np.zeros((len(history), CLASSES + 1))
-                np.add.at(seen, (at, table.column("class").to_numpy()), table.column("n").to_numpy())
-                features = _feature_rows(history)
-                missing = seen - seen.sum(axis=1, keepdims=True) * _class_chances(shared.value, features)
-                out = np.zeros((FEATURES, CLASSES + 2))  # the last column counts each feature's tokens
-                for column in features.T:
-                    np.add.at(out, column, np.hstack([missing, seen.sum(axis=1, keepdims=True)]))
-                yield pa.record_batch({"slope": pa.array([out.astype(np.float32).tobytes()], pa.binary())})
-
-        parts = [np.frombuffer(r["slope"], np.float32) for r in histories.mapInArrow(slope, "slope binary").collect()]
+    places = np.arange(len(owner)) + 4 * owner + 3
+    own = vocabulary.classes[_suffixes(words)]
+    at, is_known = vocabulary.find(words.hashes)
+    line, classes, leaves = np.zeros(starts[-1], np.uint64), np.full(starts[-1], START, np.uint64), np.full(starts[-1], -1)
+    line[places], classes[places] = words.hashes, own
+    leaves[places] = np.where(is_known, at, len(vocabulary.known) + _shared_leaf(own, words.hashes))
+    leaves[starts[1:] - 1] = len(vocabulary.known) + CLASSES * GROUPS
+    at = np.flatnonzero(leaves >= 0)
+    first, second, third = (line[at - k] * np.uint64(f) for k, f in ((1, 0x9E3779B97F4A7C15), (2, 0xC2B2AE3D27D4EB4F), (3, 0x165667B19E3779F9)))
+    of_classes = classes[at - 1] * np.uint64(32) + classes[at - 2]
+    groups = [first, second, first + second, first + third, first + second + third, of_classes, of_classes * np.uint64(32) + classes[at - 3]]
+    features = np.stack([mix(g + np.uint64(kind << 40 | 1)).astype(np.uint32) for kind, g in enumerate(groups)])
+    return features, leaves[at], np.repeat(np.arange(n), np.diff(words.offsets) + 1)
+
+
+def _decisions(features: np.ndarray, leaves: np.ndarray, tree: Tree, weights: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]]:
+    """The forks on the ways to the leaves: token, side taken, log odds of side 1, and the places of the weights in use."""
+    shift = np.uint32(33 - len(weights).bit_length())
+    for low in range(0, len(leaves), TOKENS_AT_ONCE):
+        part = leaves[low:low + TOKENS_AT_ONCE]
+        length = tree.offsets[part + 1] - tree.offsets[part]
+        token = np.repeat(np.arange(len(part)), length)
+        steps = tree.steps[np.arange(len(token)) + (tree.offsets[part] - np.cumsum(length) + length)[token]]
+        forks = steps >> 1
+        odds, salt = tree.start[forks], forks.astype(np.uint32) * np.uint32(0x9E3779B1)
+        used = []
+        for row in features[:, low:low + TOKENS_AT_ONCE]:
+            mixed = np.repeat(row, length) ^ salt
+            mixed ^= mixed >> np.uint32(15)
+            used.append((mixed * np.uint32(0x85EBCA6B) >> shift).astype(np.intp))
+            odds += weights[used[-1]]
+        yield token + low, steps & 1, odds, used
+
+
+def _train(texts: DataFrame, vocabulary: Vocabulary, n_tokens: int) -> np.ndarray:
+    """The weights of all hashed features."""
+    context = texts.sparkSession.sparkContext
+    bits = int(np.clip(np.round(np.log2(max(1, n_tokens) / TOKENS_A_WEIGHT)), LEAST_BITS, MOST_BITS))
+    weights = np.zeros(1 << bits, np.float32)
+    fixed = context.broadcast(vocabulary)
+    for update in range(UPDATES):
+        shared = context.broadcast(weights)
+
+        def slopes(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            """Gradient (real part) and curvature (imaginary part) by stretches of the table, each number's upper half."""
+            total = np.zeros(len(shared.value), np.complex64)
+            for batch in batches:
+                for block in text_blocks(batch):
+                    features, leaves, _ = _contexts(words_of(block.column("text"), NON_SPACE), fixed.value)
+                    for _, side, odds, used in _decisions(features, leaves, fixed.value.tree, shared.value):
+                        chance = 1 / (1 + np.exp(-odds))
+                        slope = np.empty(len(odds), np.complex64)
+                        slope.real, slope.imag = side - chance, chance * (1 - chance)
+                        for places in used:
+                            np.add.at(total, places, slope)
+            rows = total.reshape(-1, STRETCH)
+            for i in np.flatnonzero(rows.any(axis=1)):
+                yield pa.record_batch({"stretch": pa.array([i], pa.int32()), "slope": pa.array([rows[i].view(np.uint16)[1::2].tobytes()], pa.binary())})
+
+        def move(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            sums: dict[int, np.ndarray] = {}
+            for batch in batches:
+                for i, slope in zip(batch.column("stretch").to_pylist(), batch.column("slope")):
+                    sums[i] = sums.get(i, 0) + (np.frombuffer(slope.as_buffer(), np.uint16).astype(np.uint32) << 16).view(np.complex64)
+            for i, slope in sums.items():
+                old = shared.value[i * STRETCH:(i + 1) * STRETCH]
+                new = old + np.clip(slope.real / (OVERLAP * slope.imag + RIDGE), -LONGEST, LONGEST)
+                yield pa.record_batch({"stretch": pa.array([i], pa.int32()), "weights": pa.array([new.astype(np.float32).tobytes()], pa.binary())})
+
+        part = texts.where(F.pmod(F.xxhash64("text"), F.lit(UPDATES)) == update)
+        moved = part.mapInArrow(slopes, "stretch int, slope binary").repartition("stretch").mapInArrow(move, "stretch int, weights binary")
+        weights = weights.copy()
+        for row in moved.toLocalIterator():
+            weights[row["stretch"] * STRETCH:(row["stretch"] + 1) * STRETCH] = np.frombuffer(row["weights"], np.float32)
         shared.unpersist()
-        if not parts:
-            break
-        found = np.sum(parts, axis=0, dtype=float).reshape(FEATURES, -1)
-        step = MOMENTUM * step + (found[:, :-1] - RIDGE * weights) / (found[:, -1:] + DAMPING)
-        weights = weights + step
     return weights
 
 
@@ -157,60 +260,55 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     classes = _merge_suffixes(pairs.reshape(SUFFIXES, SUFFIXES))
 
     counts = counts.where("bucket >= 0")
-    sizes = counts.groupBy("bucket").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).toPandas()
-    n_train, vocabulary = int(sizes["n"].sum()), int(sizes["words"].sum())
-    words_in = sizes[sizes["bucket"] < SUFFIXES]
-    label = classes[words_in["bucket"].to_numpy(int)]
-    in_class = np.bincount(label, words_in["n"], CLASSES) + ADDED * (np.bincount(label, words_in["words"], CLASSES) + 1)
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).select("word", "n").toPandas()
+    sizes = (counts.groupBy("bucket", F.pmod("word", F.lit(GROUPS)).alias("group"))
+             .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).toPandas())
+    n_train, n_words = int(sizes["n"].sum()), int(sizes["words"].sum())
+    end_n = int(sizes.loc[sizes["bucket"] == SUFFIXES, "n"].sum())
+    frequent = counts.where(F.col("bucket") < SUFFIXES).orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
     known = frequent["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(known)
-    known, known_n = known[order], frequent["n"].to_numpy(np.int64)[order]
-
-    def count_histories(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(SYMBOLS**4, np.int64)
-        for batch in batches:
-            for block in text_blocks(batch):
-                history, own, _ = _histories(words_of(block.column("text"), NON_SPACE), classes)
-                cells += np.bincount(history * SYMBOLS + own, minlength=len(cells))
-        found = np.flatnonzero(cells)
-        yield pa.record_batch({"cell": pa.array(found), "n": pa.array(cells[found])})
-
-    cells = (texts.mapInArrow(count_histories, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-             .select(F.floor(F.col("cell") / SYMBOLS).alias("history"), (F.col("cell") % SYMBOLS).alias("class"), "n").repartition(4, "history"))
-    write_state(cells, f"{path}/histories")
-    weights = _train_classes(spark.read.parquet(f"{path}/histories"))
-    chances = np.log10(_class_chances(weights, _feature_rows(np.arange(SYMBOLS**3)))).astype(np.float32)
-    shared = spark.sparkContext.broadcast((classes, chances, np.log10(in_class), known, known_n))
+    known, known_n, known_class = known[order], frequent["n"].to_numpy(np.int64)[order], classes[frequent["bucket"].to_numpy(int)[order]]
+
+    words_in = sizes[sizes["bucket"] < SUFFIXES]
+    shared_leaf = _shared_leaf(classes[words_in["bucket"].to_numpy(int)], words_in["group"].to_numpy(np.uint64))
+    of_known = _shared_leaf(known_class, known)
+    in_leaf = np.bincount(shared_leaf, words_in["n"], CLASSES * GROUPS) - np.bincount(of_known, known_n, CLASSES * GROUPS)
+    others = np.bincount(shared_leaf, words_in["words"], CLASSES * GROUPS) - np.bincount(of_known, minlength=CLASSES * GROUPS)
+    in_leaf += ADDED * (others + 1)
+    tree = _grow_tree(np.concatenate([known_n, in_leaf, [end_n + ADDED]]),
+                      np.concatenate([known_class, np.repeat(np.arange(CLASSES), GROUPS), [END]]))
+    vocabulary = Vocabulary(classes, known, known_n, tree)
+    shared = spark.sparkContext.broadcast((vocabulary, _train(texts, vocabulary, n_train), np.log10(in_leaf)))
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
-        """Each text's class score, its frequent words' part, and its other words."""
-        classes, chances, in_class, known, known_n = shared.value
+        """Each text's score up to the leaves, its frequent words' part of the base score, and its other words."""
+        vocabulary, weights, in_leaf = shared.value
         words = words_of(batch.column("text"), NON_SPACE)
         n, owner = batch.num_rows, words.owners()
-        history, own, text = _histories(words, classes)
-        by_class = np.bincount(text, chances[history, own], n) - np.bincount(owner, in_class[classes[_suffixes(words)]], n)
-        at = np.minimum(np.searchsorted(known, words.hashes), max(0, len(known) - 1))
-        is_known = known[at] == words.hashes if len(known) else np.zeros(len(at), bool)
-        count_part = np.bincount(owner[is_known], np.log10(known_n[at[is_known]] + ADDED), n)
+        features, leaves, text = _contexts(words, vocabulary)
+        by_leaf = np.zeros(n)
+        for token, side, odds, _ in _decisions(features, leaves, vocabulary.tree, weights):
+            by_leaf -= np.bincount(text[token], np.log1p(np.exp(np.where(side, -odds, odds))), n) / np.log(10)
+        at, is_known = vocabulary.find(words.hashes)
+        count_part = np.bincount(owner[is_known], np.log10(vocabulary.counts[at[is_known]] + ADDED), n)
         rest = np.flatnonzero(~is_known)
-        return pa.record_batch({"doc_id": batch.column("doc_id"), "n_tokens": pa.array(np.diff(words.offsets) + 1), "by_class": pa.array(by_class),
+        by_leaf -= np.bincount(owner[rest], in_leaf[_shared_leaf(vocabulary.classes[_suffixes(words)[rest]], words.hashes[rest])], n)
+        return pa.record_batch({"doc_id": batch.column("doc_id"), "n_tokens": pa.array(np.diff(words.offsets) + 1), "by_leaf": pa.array(by_leaf),
                                 "counted": pa.array(count_part), "n_counted": pa.array(np.bincount(owner[is_known], minlength=n)),
                                 "rest": lists(signed(words.hashes[rest]), np.searchsorted(rest, words.offsets))})
 
     scored = docs.select("doc_id", "text").mapInArrow(
-        per_block(score), "doc_id long, n_tokens long, by_class double, counted double, n_counted long, rest array<long>")
+        per_block(score), "doc_id long, n_tokens long, by_leaf double, counted double, n_counted long, rest array<long>")
     write_state(scored.withColumn("row", F.monotonically_increasing_id()), f"{path}/scored")
     scored = spark.read.parquet(f"{path}/scored")
     rest = (scored.select("row", F.explode("rest").alias("word")).join(counts.select("word", "n"), "word")
             .groupBy("row").agg(F.sum(F.log10(F.col("n") + ADDED) - np.log10(ADDED)).alias("more"), F.count(F.lit(1)).alias("n_more")))
-    end_n = int(sizes.loc[sizes["bucket"] == SUFFIXES, "n"].sum())
-    of_words = F.col("counted") + F.size("rest") * float(np.log10(ADDED)) + F.coalesce("more", F.lit(0.0))
-    base = of_words + float(np.log10(end_n + ADDED)) - F.col("n_tokens") * float(np.log10(n_train + ADDED * (vocabulary + 1)))
+    of_rest = F.size("rest") * float(np.log10(ADDED)) + F.coalesce("more", F.lit(0.0))
+    base = F.col("counted") + of_rest + float(np.log10(end_n + ADDED)) - F.col("n_tokens") * float(np.log10(n_train + ADDED * (n_words + 1)))
     n_known = F.col("n_counted") + F.coalesce("n_more", F.lit(0)) + int(end_n > 0)
     return (scored.join(rest, "row", "left")
             .select("doc_id", "n_tokens", n_known.cast("long").alias("n_known"), F.lit(n_train).cast("long").alias("train_tokens"),
-                    base.alias("base_score"), (F.col("by_class") + of_words).alias("score")))
+                    base.alias("base_score"), (F.col("by_leaf") + of_rest).alias("score")))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

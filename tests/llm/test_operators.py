@@ -180,6 +180,32 @@ def test_language_model_base_and_gain(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_language_model_learns_word_order(spark):
+    """All words end alike, so only the words themselves tell a usual order from a shuffled one."""
+    cycle = [f"{a}{b}en" for a in "bdfgk" for b in "aeio"]
+    usual = lambda start: [cycle[(start + k) % 20] for k in range(40)]
+    shuffled = usual(3)
+    random.Random(2).shuffle(shuffled)
+    train = _docs(spark, [(i, " ".join([f"x{i}en", *usual(i)])) for i in range(200)])
+    got = {r.doc_id: r for r in language_model.score_texts(_docs(spark, [(1, " ".join(usual(3))), (2, " ".join(shuffled))]), train).collect()}
+    assert got[1].base_score == pytest.approx(got[2].base_score)
+    assert got[1].score > got[2].score + 10
+
+
+@pytest.mark.parametrize("frequent", [0, 5, 1000])
+def test_language_model_sums_to_one(frequent):
+    rng = random.Random(9)
+    counts = np.array([rng.randint(1, 50) for _ in range(frequent)] + [0.1] * 8 + [3])
+    tree = language_model._grow_tree(counts, np.array([i % 4 for i in range(frequent)] + [i % 4 for i in range(8)] + [4]))
+    weights = np.random.default_rng(1).normal(size=1 << 12).astype(np.float32)
+    leaves = np.arange(len(counts))
+    features = np.repeat(np.array([[5], [77], [1234567]], np.uint32), len(leaves), axis=1)
+    chance = np.ones(len(leaves))
+    for token, side, odds, _ in language_model._decisions(features, leaves, tree, weights):
+        np.multiply.at(chance, token, 1 / (1 + np.exp(np.where(side, -odds, odds))))
+    assert chance.sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_toxic_documents_and_spans(spark):
     """Made-up insults mark the toxic documents."""
     rng = random.Random(6)
