@@ -5,7 +5,8 @@ blocks.  A pseudorandom permutation places the blocks of a source in a row; the
 walks along that row, and starts over at its end, until it has taken the source's
 number of blocks.  The blocks of all sources then go through a second
 permutation onto the slots of the output shards: every shard draws its source counts
-at random and without replacement, so that the totals meet the targets.
+at random and without replacement, so that the totals meet the targets.  Last, the words
+of each block are joined in their slot.
 
 Permutations are arithmetic on block numbers, so each document finds out by itself which
 of its words are taken, how often, and where they go; no list of blocks or slots is
@@ -63,7 +64,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, block_words
     """Every row of ``docs`` with size, source_size, target and ``pieces``, the words the mix takes.
 
     A piece says that ``n_words`` words from ``first_word`` (counted from 0) are taken ``copies`` times; its
-    ``slots`` give the shard and slot of each copy.  ``docs`` needs ``doc_id``, ``text`` and ``source``; other
+    ``slots`` give the shard and slot of each copy, and ``place`` is where its words start in the block there.  ``docs`` needs ``doc_id``, ``text`` and ``source``; other
     columns are kept unless named like an added one.  Null and empty texts have no words and no pieces; a
     null source is a source of its own; repeated rows are separate documents.  The same input always gives the same mix.
     """
@@ -104,7 +105,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, block_words
             return F.struct(F.floor(at / SHARD_SLOTS).alias("shard"), (at % SHARD_SLOTS).alias("slot"))
 
         slots = F.when(copies > 0, F.transform(F.sequence(F.lit(0).cast("long"), copies - 1), slot))
-        return F.struct((low - F.col("_start")).alias("first_word"), (high - low).alias("n_words"), copies.alias("copies"), slots.alias("slots"))
+        return F.struct((low - F.col("_start")).alias("first_word"), (high - low).alias("n_words"), copies.alias("copies"), slots.alias("slots"),
+                        (low - block * block_words).alias("place"))
 
     last = F.floor((F.col("_start") + F.col("size") - 1) / block_words)
     pieces = F.when(F.col("size") > 0, F.transform(F.sequence(F.floor(F.col("_start") / block_words), last), piece))
@@ -113,26 +115,50 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, block_words
             .select(*(c for c in docs.columns if c not in ADDED), *ADDED))
 
 
+def _stretches(spans: Column) -> Column:
+    """The words of ``text`` in each span (first, n), joined by spaces."""
+    def cut(words: Column) -> Column:
+        return F.transform(spans, lambda s: F.array_join(F.slice(words, (s["first"] + 1).cast("int"), s["n"].cast("int")), " "))
+
+    # Inside a one-element array the words are extracted once for all spans.
+    return F.transform(F.array(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))), cut)[0]
+
+
 def mixed_texts(mix: DataFrame) -> DataFrame:
-    """The mix as documents: one row per pass over a document, with the words taken in that pass.
+    """The mix as documents: one row for each unbroken run of words that a pass over a document takes.
 
     A document that a pass takes whole keeps its text as it is; otherwise words are joined by spaces.
     """
     passes = mix.withColumn("_pass", F.explode(F.sequence(F.lit(1), F.lit(MOST_REPEATS))))
     now = F.filter("pieces", lambda p: p["copies"] >= F.col("_pass"))
-    n = F.aggregate("_now", F.lit(0).cast("long"), lambda total, p: total + p["n_words"])
+    starts, ends = F.transform("_now", lambda p: p["first_word"]), F.transform("_now", lambda p: p["first_word"] + p["n_words"])
+    # A run starts where no piece ends, and ends where none starts.
+    runs = F.zip_with(F.array_except(starts, ends), F.array_except(ends, starts), lambda a, b: F.struct(a.alias("first"), (b - a).alias("n")))
+    whole = F.element_at("_runs", 1)["n"] == F.col("size")
+    return (passes.withColumn("_now", now).where(F.size("_now") > 0).withColumn("_runs", runs)
+            .withColumn("text", F.explode(F.when(whole, F.array("text")).otherwise(_stretches(F.col("_runs"))))))
 
-    def cut(words: Column) -> Column:
-        return F.flatten(F.transform("_now", lambda p: F.slice(words, (p["first_word"] + 1).cast("int"), p["n_words"].cast("int"))))
 
-    # Inside a one-element array the words are extracted once for all pieces.
-    joined = F.array_join(F.transform(F.array(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))), cut)[0], " ")
-    return (passes.withColumn("_now", now).where(F.size("_now") > 0)
-            .withColumn("text", F.when(n == F.col("size"), F.col("text")).otherwise(joined)))
+def mixed_shards(mix: DataFrame) -> DataFrame:
+    """The mix as output shards: shard, slot, source and text of every block, each shard whole and in order in one partition.
+
+    Where a block goes on with another document, a new line starts.
+    """
+    spans = F.transform("pieces", lambda p: F.struct(p["first_word"].alias("first"), p["n_words"].alias("n")))
+    zipped = F.arrays_zip(F.col("pieces.slots").alias("slots"), F.col("pieces.place").alias("place"), _stretches(spans).alias("text"))
+    pieces = mix.where(F.size("pieces") > 0).select("source", F.explode(zipped).alias("p"))
+    placed = pieces.select("source", "p.place", "p.text", F.explode("p.slots").alias("to")).select("to.shard", "to.slot", "source", "place", "text")
+    parts = F.sort_array(F.collect_list(F.struct("place", "text")))
+    return (placed.repartition("shard").groupBy("shard", "slot").agg(F.first("source").alias("source"), parts.alias("parts"))
+            .select("shard", "slot", "source", F.array_join("parts.text", "\n").alias("text")).sortWithinPartitions("shard", "slot"))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of every document the mix takes, with its source's size and target."""
+    """How many words of every document the mix takes, with its source's size and target.
+
+    The mix itself is written under the checkpoint folder, as output shards.
+    """
     mix = mix_sources(spark.read.parquet(table_path(tables_dir, "documents")))
+    write_state(mixed_shards(mix), scratch_path(spark, "mixed_shards"))
     taken = F.aggregate("pieces", F.lit(0).cast("long"), lambda total, p: total + p["n_words"] * p["copies"])
     return mix.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"))

@@ -248,6 +248,24 @@ def test_mix_meets_targets(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mixed_texts_and_shards_hold_unbroken_words(spark):
+    """Every word is its document and number, so gaps show."""
+    texts = [(i, " ".join(f"{i}:{k}" for k in range(20 + 37 * i % 300))) for i in range(60)] + [(900, None), (901, "")]
+    mix = mixing.mix_sources(_docs(spark, texts, sources={i: "abc"[i % 3] for i in range(60)}), block_words=16)
+    wanted = mix.select("doc_id", F.explode("pieces").alias("p")).select("doc_id", "p.*").collect()
+    words = sorted(f"{r.doc_id}:{k}" for r in wanted for k in range(r.first_word, r.first_word + r.n_words) for _ in range(r.copies))
+    follows = lambda ws: all(int(b.split(":")[1]) == int(a.split(":")[1]) + 1 for a, b in zip(ws, ws[1:]))
+
+    runs = [r.text.split() for r in mixing.mixed_texts(mix).collect()]
+    assert sorted(w for run in runs for w in run) == words and all(map(follows, runs))
+
+    blocks = mixing.mixed_shards(mix).collect()
+    assert sorted(w for b in blocks for w in b.text.split()) == words
+    assert sorted((b.shard, b.slot) for b in blocks) == sorted({(s.shard, s.slot) for r in wanted for s in r.slots})
+    assert all(len(b.text.split()) <= 16 and all(follows(line.split()) for line in b.text.split("\n")) for b in blocks)
+    assert all("abc"[int(w.split(":")[0]) % 3] == b.source for b in blocks for w in b.text.split())
+
+
 def test_shards_are_even_and_keep_groups(spark):
     texts = [(i, f"text {i % 40}") for i in range(200)] + [(i, f"single {i}") for i in range(200, 500)] + ODD
     rows = sharding.balanced_shards(_docs(spark, texts), 7).collect()
