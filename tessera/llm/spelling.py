@@ -14,44 +14,108 @@ from __future__ import annotations
 
 import math
 import zlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.tokens import text_blocks
 from tessera.session import scratch_path, table_path, write_state
 
 #: The letters of words: basic Latin and the Latin-1 range from U+00C0.
 LETTERS = "abcdefghijklmnopqrstuvwxyz" + "".join(map(chr, range(0xC0, 0x100)))
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LEAST_LENGTH, LEAST_COUNT = 7, 2
 #: A form is at least so many times as frequent as its variant.
 DOMINANCE = 10
+#: Runs of so many letters are checked one at a time.
+LONG_RUN = 64
+#: Distinct words that a task counts before it passes them on.
+WORDS_AT_ONCE = 500_000
 BLOCK_WORDS = 2048
 BLOCK_LETTERS = 1 << 20
 #: Words whose pairs make one task's work.
 TASK_WORDS = 8192
+#: Squared distances taken at once, few enough to stay in a core's cache.
+PAIRS_AT_ONCE = 1 << 18
 #: Candidate pairs that are compared letter by letter at once, counted in letters.
 LETTERS_AT_ONCE = 1 << 22
 
+_LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+_IS_LETTER = np.isin(np.arange(256), list(LETTERS.encode("latin-1")))
+#: What each last byte contributes to a CRC-32.
+_CRC = np.array([zlib.crc32(bytes([i])) ^ zlib.crc32(b"\0") for i in range(256)], np.uint32)
+_COLUMN = np.zeros(256, int)
+_COLUMN[list(LETTERS.encode("latin-1"))] = np.arange(len(LETTERS))
+
+
+def _checksums(runs: np.ndarray, starts: np.ndarray, lengths: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """The CRC-32 of each run of Latin-1 letters as UTF-8, going on from the checksums ``before``."""
+    order = np.argsort(-lengths, kind="stable")
+    starts, lengths, found = starts[order], lengths[order], before[order]
+    many = np.searchsorted(-lengths, -LONG_RUN)
+    for i in range(many):
+        found[i] = zlib.crc32(runs[starts[i]:starts[i] + lengths[i]].tobytes().decode("latin-1").encode(), int(found[i]))
+    rest = ~found[many:]
+    for at in range(lengths[many] if many < len(lengths) else 0):
+        on = np.searchsorted(-lengths[many:], -at)
+        letter = runs[starts[many:many + on] + at].astype(np.uint32)
+        accented = letter >= 0x80
+        state = rest[:on]
+        state = np.where(accented, _CRC[(state ^ 0xC3) & 0xFF] ^ (state >> 8), state)
+        letter = np.where(accented, letter - 0x40, letter)
+        rest[:on] = _CRC[(state ^ letter) & 0xFF] ^ (state >> 8)
+    found[many:] = ~rest
+    back = np.empty_like(found)
+    back[order] = found
+    return back
+
+
+def _damaged_words(ids: list, texts: list, damage: int) -> list[str]:
+    """All words of the texts with at least LEAST_LENGTH letters; some lose a letter, see ``document_words``."""
+    # One byte a letter; characters beyond Latin-1 become question marks, which end words as they do.
+    lines = [(text or "").encode("latin-1", "replace") for text in texts]
+    data = _LOWER_CASE[np.frombuffer(b"\n" + b"\n".join(lines) + b"\n", np.uint8)]
+    edges = np.flatnonzero(np.diff(_IS_LETTER[data].astype(np.int8))) + 1
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    starts, lengths = starts[lengths >= LEAST_LENGTH], lengths[lengths >= LEAST_LENGTH]
+    text = np.searchsorted(np.cumsum([len(line) + 1 for line in lines]), starts - 1, "right")
+    seeds = np.array([zlib.crc32(f"{'' if i is None else i}:".encode()) for i in ids], np.uint32)
+    check = _checksums(data, starts, lengths, seeds[text])
+    loses = check % damage == 0
+    kept = ~loses | (lengths > LEAST_LENGTH)
+    # Keep the letters of words and the character before each, which becomes their separator.
+    change = np.zeros(len(data) + 1, np.int8)
+    change[starts[kept] - 1] = 1
+    change[(starts + lengths)[kept]] -= 1
+    keep = np.cumsum(change[:-1], dtype=np.int8) > 0
+    keep[(starts + check % lengths)[loses & kept]] = False
+    data[starts - 1] = ord("\n")
+    return data[keep].tobytes().decode("latin-1").split("\n")[1:]
+
 
 def document_words(docs: DataFrame, damage: int = 31) -> DataFrame:
     """word and n, its occurrences in all texts, for words of at least LEAST_LENGTH letters and LEAST_COUNT occurrences.
 
-    Every ``damage``-th occurrence, picked by a checksum of doc_id and word, loses a letter, which gives the
+    Where ``damage`` divides the checksum of doc_id and word, the occurrence loses a letter, which gives the
     corpus spelling mistakes at a known rate.  Only A-Z are lower-cased.  Null texts have no words; a null id counts as empty.
     """
-    text = F.translate("text", UPPER, LOWER)
-    runs = docs.select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id"),
-                       F.explode(F.regexp_extract_all(text, F.lit(rf"[a-zÀ-ÿ]{{{LEAST_LENGTH},}}"), F.lit(0))).alias("run"))
-    check = F.crc32(F.concat("id", F.lit(":"), "run").cast("binary"))
-    at = (F.col("check") % F.length("run")).cast("int")
-    cut = F.concat(F.substring("run", F.lit(1), at), F.substring("run", at + 2, F.length("run")))
-    word = F.when(F.col("check") % damage == 0, cut).otherwise(F.col("run"))
-    return (runs.withColumn("check", check).select(word.alias("word")).where(F.length("word") >= LEAST_LENGTH)
-            .groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_COUNT))
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[str] = Counter()
+        rows = lambda: pa.record_batch({"word": pa.array(counts.keys(), pa.string()), "n": pa.array(counts.values(), pa.int64())})
+        for batch in batches:
+            for block in text_blocks(batch):
+                counts.update(_damaged_words(block.column("doc_id").to_pylist(), block.column("text").to_pylist(), damage))
+                if len(counts) > WORDS_AT_ONCE:
+                    yield rows()
+                    counts.clear()
+        yield rows()
+
+    return (docs.select("doc_id", "text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+            .where(F.col("n") >= LEAST_COUNT))
 
 
 def _steps(groups: int) -> list[tuple[int, int]]:
@@ -71,32 +135,53 @@ def _cell(word: str, groups: int) -> Column:
 
 
 def _letter_counts(words: np.ndarray) -> np.ndarray:
-    """How often each byte value occurs in each row."""
-    n = len(words)
-    return np.bincount((np.arange(n)[:, None] * 256 + words).ravel(), minlength=n * 256).reshape(n, 256)
-
-
-def near_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of ``a`` and ``b`` that are one edit apart; words are rows of bytes, those of ``b`` as long or one longer."""
-    longer = b.shape[1] - a.shape[1]
-    counts_a, counts_b = _letter_counts(a), _letter_counts(b)
-    used = np.flatnonzero(counts_a.any(axis=0) | counts_b.any(axis=0))
-    # Single precision is exact as long as every sum of products is below 2**24.
-    kind = np.float32 if b.shape[1] < 2048 else np.float64
-    counts_a, counts_b = counts_a[:, used].astype(kind), counts_b[:, used].astype(kind)
-    squares = (counts_a**2).sum(axis=1)[:, None] + (counts_b**2).sum(axis=1)
-    i, j = np.nonzero(squares - 2 * (counts_a @ counts_b.T) == (1 if longer else 2))
-    near = np.zeros(len(i), bool)
-    step = max(1, LETTERS_AT_ONCE // b.shape[1])
-    for low in range(0, len(i), step):
-        left, right = a[i[low:low + step]], b[j[low:low + step]]
-        if longer:
-            # After the first difference, the rest of the shorter word must go on one letter later.
-            differs = np.logical_or.accumulate(left != right[:, :-1], axis=1)
-            near[low:low + step] = ~(differs & (left != right[:, 1:])).any(axis=1)
-        else:
-            near[low:low + step] = (left != right).sum(axis=1) == 1
-    return i[near], j[near]
+    """How often each of LETTERS occurs in each row of bytes."""
+    n, width = len(words), len(LETTERS)
+    return np.bincount((np.arange(n)[:, None] * width + _COLUMN[words]).ravel(), minlength=n * width).reshape(n, width)
+
+
+def _one_edit(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which rows of ``a`` and ``b`` are one edit apart; those of ``b`` are as long or one longer."""
+    length = a.shape[1]
+    if b.shape[1] == length:
+        return (a != b).astype(np.float32) @ np.ones(length, np.float32) == 1
+    # Up to their first difference both go on alike; from there the longer word must be one letter behind.
+    differs, behind = a != b[:, :-1], a != b[:, 1:]
+    first = np.where(differs.any(axis=1), differs.argmax(axis=1), length)
+    last = np.where(behind.any(axis=1), length - 1 - behind[:, ::-1].argmax(axis=1), -1)
+    return last < first
+
+
+@dataclass
+class Block:
+    """Words of one length as rows of bytes, with their letter counts ready for products."""
+
+    words: np.ndarray
+
+    def __post_init__(self) -> None:
+        counts = _letter_counts(self.words)
+        self.used = np.flatnonzero(counts.any(axis=0))
+        # Single precision is exact as long as every sum of products is below 2**24.
+        self.counts = counts.astype(np.float32 if self.words.shape[1] < 2048 else np.float64)
+        self.squares = (self.counts**2).sum(axis=1)
+
+
+def near_pairs(first: Block, second: Block) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of two blocks that are one edit apart; words of the second are as long or one longer."""
+    a, b = first.words, second.words
+    # With the squared lengths as further columns, the product itself is the squared distance.
+    left = np.column_stack([-2 * first.counts[:, second.used], first.squares, np.ones_like(first.squares)])
+    right = np.vstack([second.counts[:, second.used].T, np.ones_like(second.squares), second.squares])
+    wanted, found = 2 - (b.shape[1] - a.shape[1]), []
+    step = max(1, PAIRS_AT_ONCE // len(b))
+    for low in range(0, len(a), step):
+        i, j = np.divmod(np.flatnonzero(left[low:low + step] @ right == wanted), len(b))
+        at_once = max(1, LETTERS_AT_ONCE // b.shape[1])
+        for start in range(0, len(i), at_once):
+            some_i, some_j = i[start:start + at_once] + low, j[start:start + at_once]
+            near = _one_edit(a.take(some_i, axis=0), b.take(some_j, axis=0))
+            found.append((some_i[near], some_j[near]))
+    return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, int),) * 2
 
 
 def _best(owner: np.ndarray, other: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -108,6 +193,7 @@ def _best(owner: np.ndarray, other: np.ndarray, n: np.ndarray) -> tuple[np.ndarr
 
 def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The near words of each word in a pair of blocks: how many, and the most frequent one."""
+    second, last_id = None, None
     for batch in batches:
         for row in range(batch.num_rows):
             sides = []
@@ -117,7 +203,9 @@ def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 letters = np.frombuffer(words["letters"].as_buffer(), np.uint8).reshape(len(ids), -1)
                 sides.append((ids, letters, words["ns"].values.to_numpy(zero_copy_only=False)))
             (ids_a, a, n_a), (ids_b, b, n_b) = sides
-            i, j = near_pairs(a, b)
+            if ids_b[0] != last_id:  # rows come sorted by their second block
+                second, last_id = Block(b), ids_b[0]
+            i, j = near_pairs(Block(a), second)
             same = ids_a[0] == ids_b[0]  # a block with itself finds every pair from both ends
             for ids, owner, other, n, letters in [(ids_a, i, j, n_b, b)] + [(ids_b, j, i, n_a, a)] * (not same):
                 if len(owner):

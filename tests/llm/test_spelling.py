@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tessera.llm.spelling import document_spellings, document_words, near_pairs, spelling_variants
+from tessera.llm.spelling import Block, document_spellings, document_words, near_pairs, spelling_variants
 
 
 def one_edit(a, b):
@@ -67,7 +67,7 @@ def test_any_number_of_letter_classes_gives_the_same(spark, groups):
 
 
 def test_near_pairs_of_anagrams():
-    rows = lambda *words: np.array([list(w.encode("latin-1")) for w in words], np.uint8)
+    rows = lambda *words: Block(np.array([list(w.encode("latin-1")) for w in words], np.uint8))
     i, j = near_pairs(rows("abcdefg", "gfedcba"), rows("abcdefh", "abcdegf", "abcdefg"))
     assert list(zip(i, j)) == [(0, 0)]
     i, j = near_pairs(rows("aabbccd"), rows("aabbccdd", "aabbcdce", "xaabbccd", "abbccdaz"))
