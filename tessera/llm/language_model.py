@@ -15,8 +15,8 @@ in which relative frequencies (with 0.1 added to each count and one unknown word
 *Features.*  A fork starts from the words counted on its sides and adds a weight for each n-gram and skip
 feature of the three words before.  The table of hashed weights grows with the training texts.
 
-*Training.*  Every training text enters one of ``UPDATES`` updates.  Tasks sum the gradients of their texts, and the
-sums are added up by stretches of the table.
+*Training.*  Every training text enters one of ``UPDATES`` updates.  As many tasks as run at
+once sum the gradients of their texts, and the sums are added up by stretches of the table.
 
 Scoring walks over hashed words in NumPy batches.  The counts of the most frequent words are
 known to every task; those of the others are joined.
@@ -232,7 +232,8 @@ def _train(texts: DataFrame, vocabulary: Vocabulary, n_tokens: int) -> np.ndarra
                 new = old + np.clip(slope.real / (OVERLAP * slope.imag + RIDGE), -LONGEST, LONGEST)
                 yield pa.record_batch({"stretch": pa.array([i], pa.int32()), "weights": pa.array([new.astype(np.float32).tobytes()], pa.binary())})
 
-        part = texts.where(F.pmod(F.xxhash64("text"), F.lit(UPDATES)) == update)
+        # Each task passes on a sum over the whole table, so there are only as many tasks as can run at once.
+        part = texts.where(F.pmod(F.xxhash64("text"), F.lit(UPDATES)) == update).coalesce(max(2, context.defaultParallelism))
         moved = part.mapInArrow(slopes, "stretch int, slope binary").repartition("stretch").mapInArrow(move, "stretch int, weights binary")
         weights = weights.copy()
         for row in moved.toLocalIterator():
@@ -246,7 +247,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     Both inputs need ``doc_id`` and ``text``; the model learns from all texts of ``training``.  Scores are
     log10 probabilities: ``base_score`` of a unigram model with ADDED on each count, ``score`` of the model
-    above.  Null and empty texts consist of their end alone.  Repeated rows score alike.
+    above.  Null and empty texts consist of their end alone.  Repeated rows score alike.  Without training
+    texts no token is likelier than another: nothing is known and all scores are 0.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "language_model")
@@ -254,6 +256,10 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     counted = texts.mapInArrow(_count_words, "word long, bucket int, n long").groupBy("word", "bucket").agg(F.sum("n").alias("n"))
     write_state(counted, f"{path}/counts")
     counts = spark.read.parquet(f"{path}/counts")
+    if counts.isEmpty():
+        none, tokens = F.lit(0).cast("long"), F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)) + 1
+        return docs.select("doc_id", tokens.cast("long").alias("n_tokens"), none.alias("n_known"), none.alias("train_tokens"),
+                           F.lit(0.0).alias("base_score"), F.lit(0.0).alias("score"))
     pairs = np.zeros(SUFFIXES**2)
     seen = counts.where("bucket = -1").toPandas()
     pairs[seen["word"].to_numpy(np.int64)] = seen["n"]

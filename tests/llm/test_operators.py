@@ -281,3 +281,10 @@ def test_shards_are_even_and_keep_groups(spark):
             homes.setdefault(r.doc_id % 40, set()).add(r.shard)
     assert sum(len(s) > 1 for s in homes.values()) <= 6
     assert sharding.balanced_shards(_docs(spark, []), 7).count() == 0
+
+
+def test_texts_are_scored_without_training_texts(spark):
+    docs = _docs(spark, ODD + [(1, "two words")])
+    got = {(r.doc_id, r.n_tokens, r.n_known, r.train_tokens, r.base_score, r.score) for r in language_model.score_texts(docs, docs.limit(0)).collect()}
+    assert {(1, 3, 0, 0, 0.0, 0.0), (900, 1, 0, 0, 0.0, 0.0), (902, 1, 0, 0, 0.0, 0.0)} <= got
+    assert language_model.score_texts(docs.limit(0), docs).count() == 0
