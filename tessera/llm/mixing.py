@@ -1,16 +1,13 @@
 """Mix sources of documents to target weights, in blocks of a fixed number of words.
 
-Each source's documents, in a hashed order, form one stream of words that is cut into
-blocks.  A pseudorandom permutation places the blocks of a source in a row; the mix
-walks along that row, and starts over at its end, until it has taken the source's
-number of blocks.  The blocks of all sources then go through a second
-permutation onto the slots of the output shards: every shard draws its source counts
-at random and without replacement, so that the totals meet the targets.  Last, the words
-of each block are joined in their slot.
-
-Permutations are arithmetic on block numbers, so each document finds out by itself which
-of its words are taken, how often, and where they go; no list of blocks or slots is
-ever built.  Everything is DataFrame expressions.
+Documents are dealt to output shards by a hash, so every shard draws its documents, and with them its
+share of each source, at random.  Inside a shard, each source's documents form a stream of words that is cut
+into blocks.  A pseudorandom permutation places these blocks in a row; the mix walks along that row, and starts over at its
+end, until it has taken the source's number of blocks.  The blocks taken from all sources are put into slots in a
+hashed order, and the words of each block are joined in their slot.
+
+All of this happens where a shard's documents are, so texts are shuffled once.  Permutations are arithmetic on
+block numbers, and everything is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -23,20 +20,20 @@ from tessera.session import scratch_path, table_path, write_state
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
 BLOCK_WORDS = 64
-SHARD_SLOTS = 4096
-#: Parts of a source whose running totals are taken apart, so that no task holds a whole source.
-PARTS = 1024
-ADDED = ("size", "source_size", "target", "pieces")
+#: Blocks of documents that a shard gets, on average.
+SHARD_BLOCKS = 4096
+ADDED = ("size", "source_size", "target", "shard", "pieces")
 WORD = r"[^\x20\x09-\x0D]+"
-#: Multipliers of the permutations; one that does not divide the length is always coprime to it.
-PRIMES = (1_000_003, 998_244_353, 15_485_863)
+#: Multipliers of the permutations; a prime that does not divide the length is coprime to it.
+PRIMES = (1_000_003, 7_368_787, 15_485_863)
 
 
-def _shuffled(x: Column, n: Column, seed: int) -> Column:
-    """A bijection of 0 .. n-1."""
-    a, b, c = (PRIMES[(seed + i) % len(PRIMES)] for i in range(3))
-    factor = F.when(n % a != 0, F.lit(a)).when(n % b != 0, F.lit(b)).otherwise(F.lit(c))
-    return F.pmod(x * (factor % n) + seed, n)
+def _shuffled(x: Column, n: Column) -> Column:
+    """A bijection of 0 .. n-1, for n up to 5 * 10**11."""
+    factor = F.lit(1).cast("long")
+    for prime in PRIMES:  # a remainder of 1 or n-1 would leave neighbours together
+        factor = F.when((prime % n > 1) & (prime % n < n - 1), F.lit(prime)).otherwise(factor)
+    return F.pmod(x * (factor % n) + F.floor(n / 3), n)
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
@@ -61,58 +58,48 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Data
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """Every row of ``docs`` with size, source_size, target and ``pieces``, the words the mix takes.
+    """Every row of ``docs`` with size, source_size, target, its shard and ``pieces``, the words the mix takes.
 
-    A piece says that ``n_words`` words from ``first_word`` (counted from 0) are taken ``copies`` times; its
-    ``slots`` give the shard and slot of each copy, and ``place`` is where its words start in the block there.  ``docs`` needs ``doc_id``, ``text`` and ``source``; other
-    columns are kept unless named like an added one.  Null and empty texts have no words and no pieces; a
+    A piece says that ``n_words`` words from ``first_word`` (counted from 0) are taken ``copies`` times; ``block`` is the number of
+    their block in the shard's stream of the source, and ``place`` where they start in it.  ``docs`` needs ``doc_id``, ``text`` and
+    ``source``; other columns are kept unless named like an added one.  Null and empty texts have no words and no pieces; a
     null source is a source of its own; repeated rows are separate documents.  The same input always gives the same mix.
     """
     spark = docs.sparkSession
+    # Given columns get names of their own, so that none clashes with a working column.
+    given = {c: f"given_{i}" for i, c in enumerate(docs.columns)}
+    doc_id, text, source = (F.col(given[c]) for c in ("doc_id", "text", "source"))
+    sized = docs.toDF(*given.values()).withColumns({
+        "size": F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long"), "source": source,
+        "key": F.coalesce(F.concat(F.lit("="), source), F.lit("")), "turn": F.xxhash64(doc_id, text)})
     path = scratch_path(spark, "mixing")
-    key = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
-    sized = docs.withColumns({
-        "size": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"), "_key": key,
-        "_part": F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(PARTS)), "_turn": F.xxhash64("doc_id", "text")})
-    write_state(sized.groupBy("_key", "source", "_part").agg(F.sum("size").alias("part_size")), f"{path}/parts")
-    parts = spark.read.parquet(f"{path}/parts")
-
-    targets = source_targets(parts.groupBy("source").agg(F.sum("part_size").alias("source_size")), weights)
-    blocks = F.ceil(F.col("source_size") / block_words)
-    wanted = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size") * blocks).otherwise(0)
-    up_to = F.sum("_wanted").over(Window.orderBy(F.asc_nulls_last("source")))
-    taken = F.least(F.round(up_to) - F.round(up_to - F.col("_wanted")), F.col("_blocks") * MOST_REPEATS).cast("long")
-    everything = Window.orderBy(F.lit(0)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    plan = (targets.withColumns({"_blocks": blocks, "_wanted": wanted}).withColumn("_taken", taken)
-            .withColumns({"_first": F.sum("_taken").over(Window.orderBy(F.asc_nulls_last("source"))) - F.col("_taken"),
-                          "_slots": F.sum("_taken").over(everything)})
-            .select(key.alias("_key"), "source_size", "target", "_blocks", "_taken", "_first", "_slots"))
-    before = F.sum("part_size").over(Window.partitionBy("_key").orderBy("_part")) - F.col("part_size")
-    write_state(parts.withColumn("_before", before).select("_key", "_part", "_before").join(plan, "_key"), f"{path}/plan")
-    plan = spark.read.parquet(f"{path}/plan")
-
-    order = Window.partitionBy("_key", "_part").orderBy("_turn", "doc_id", "size")
-    start = F.col("_before") + F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
+    write_state(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights), f"{path}/targets")
+    targets = spark.read.parquet(f"{path}/targets")
+    total = targets.agg(F.sum("source_size")).first()[0] or 0
+    plan = targets.select(F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("key"), "source_size", "target")
+
+    shards = -(-total // (SHARD_BLOCKS * block_words)) or 1
+    stream = Window.partitionBy("shard", "key")
+    until_here = stream.orderBy("turn", doc_id, "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    dealt = (sized.drop("source").withColumn("shard", F.pmod("turn", F.lit(shards))).repartition("shard")
+             .withColumns({"start": F.sum("size").over(until_here) - F.col("size"), "blocks": F.ceil(F.sum("size").over(stream) / block_words)})
+             .join(plan, "key"))
+    # Each shard rounds up or down by a hash, so that roundings cancel out over all shards.
+    chance = F.pmod(F.xxhash64("shard", "key"), F.lit(1 << 20)) / (1 << 20)
+    wanted = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size") * F.col("blocks")).otherwise(0)
+    taken = F.least(F.floor(wanted + (F.lit(0.5) if shards == 1 else chance)), F.col("blocks") * MOST_REPEATS)
 
     def piece(block: Column) -> Column:
-        low = F.greatest(block * block_words, F.col("_start"))
-        high = F.least((block + 1) * block_words, F.col("_start") + F.col("size"))
-        place = _shuffled(block, F.col("_blocks"), 1)
-        copies = F.greatest(F.lit(0), F.ceil((F.col("_taken") - place) / F.col("_blocks")))
+        low = F.greatest(block * block_words, F.col("start"))
+        high = F.least((block + 1) * block_words, F.col("start") + F.col("size"))
+        copies = F.greatest(F.lit(0), F.ceil((F.col("taken") - _shuffled(block, F.col("blocks"))) / F.col("blocks")))
+        return F.struct((low - F.col("start")).alias("first_word"), (high - low).alias("n_words"), copies.alias("copies"),
+                        block.alias("block"), (low - block * block_words).alias("place"))
 
-        def slot(copy: Column) -> Column:
-            at = _shuffled(F.col("_first") + place + copy * F.col("_blocks"), F.col("_slots"), 2)
-            return F.struct(F.floor(at / SHARD_SLOTS).alias("shard"), (at % SHARD_SLOTS).alias("slot"))
-
-        slots = F.when(copies > 0, F.transform(F.sequence(F.lit(0).cast("long"), copies - 1), slot))
-        return F.struct((low - F.col("_start")).alias("first_word"), (high - low).alias("n_words"), copies.alias("copies"), slots.alias("slots"),
-                        (low - block * block_words).alias("place"))
-
-    last = F.floor((F.col("_start") + F.col("size") - 1) / block_words)
-    pieces = F.when(F.col("size") > 0, F.transform(F.sequence(F.floor(F.col("_start") / block_words), last), piece))
-    return (sized.join(plan, ["_key", "_part"]).withColumn("_start", start)
-            .withColumn("pieces", F.filter(F.coalesce(pieces, F.array()), lambda p: p["copies"] > 0))
-            .select(*(c for c in docs.columns if c not in ADDED), *ADDED))
+    last = F.floor((F.col("start") + F.col("size") - 1) / block_words)
+    pieces = F.when(F.col("size") > 0, F.transform(F.sequence(F.floor(F.col("start") / block_words), last), piece))
+    return (dealt.withColumn("taken", taken).withColumn("pieces", F.filter(F.coalesce(pieces, F.array()), lambda p: p["copies"] > 0))
+            .select(*(F.col(given[c]).alias(c) for c in docs.columns if c not in ADDED), *ADDED))
 
 
 def _stretches(spans: Column) -> Column:
@@ -145,12 +132,13 @@ def mixed_shards(mix: DataFrame) -> DataFrame:
     Where a block goes on with another document, a new line starts.
     """
     spans = F.transform("pieces", lambda p: F.struct(p["first_word"].alias("first"), p["n_words"].alias("n")))
-    zipped = F.arrays_zip(F.col("pieces.slots").alias("slots"), F.col("pieces.place").alias("place"), _stretches(spans).alias("text"))
-    pieces = mix.where(F.size("pieces") > 0).select("source", F.explode(zipped).alias("p"))
-    placed = pieces.select("source", "p.place", "p.text", F.explode("p.slots").alias("to")).select("to.shard", "to.slot", "source", "place", "text")
+    zipped = F.arrays_zip(F.col("pieces.block").alias("block"), F.col("pieces.copies").alias("copies"), F.col("pieces.place").alias("place"), _stretches(spans).alias("text"))
+    pieces = mix.where(F.size("pieces") > 0).select("shard", "source", F.explode(zipped).alias("p")).select("shard", "source", "p.*")
     parts = F.sort_array(F.collect_list(F.struct("place", "text")))
-    return (placed.repartition("shard").groupBy("shard", "slot").agg(F.first("source").alias("source"), parts.alias("parts"))
-            .select("shard", "slot", "source", F.array_join("parts.text", "\n").alias("text")).sortWithinPartitions("shard", "slot"))
+    blocks = (pieces.groupBy("shard", "source", "block").agg(F.first("copies").alias("copies"), F.array_join(parts["text"], "\n").alias("text"))
+              .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))))
+    order = Window.partitionBy("shard").orderBy(F.xxhash64("source", "block", "copy"), "source", "block", "copy")
+    return blocks.select("shard", (F.row_number().over(order) - 1).alias("slot"), "source", "text")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,6 +147,6 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     The mix itself is written under the checkpoint folder, as output shards.
     """
     mix = mix_sources(spark.read.parquet(table_path(tables_dir, "documents")))
-    write_state(mixed_shards(mix), scratch_path(spark, "mixed_shards"))
+    mixed_shards(mix).write.option("compression", "zstd").parquet(scratch_path(spark, "mixed_shards"))
     taken = F.aggregate("pieces", F.lit(0).cast("long"), lambda total, p: total + p["n_words"] * p["copies"])
     return mix.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"))

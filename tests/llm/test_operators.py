@@ -1,5 +1,6 @@
 """Corpus operators against brute force on small made-up texts, odd rows included."""
 
+import math
 import random
 import re
 
@@ -243,13 +244,26 @@ def test_mix_meets_targets(spark):
     assert abs(sum(r.taken for r in rows if r.source == "a") - targets["a"]) <= 32
     out = mixing.mixed_texts(mix).select("source", F.size(F.split(F.trim("text"), r"\s+")).alias("n")).collect()
     assert sum(r.n for r in out) == sum(r.taken for r in rows)
-    slots = mix.select(F.explode("pieces").alias("p")).select(F.explode("p.slots").alias("s")).select("s.*").distinct().count()
-    assert slots <= sum(-(-t // 16) + 2 for t in targets.values())
+    clashing = docs.withColumnsRenamed({"row": "key", "score": "turn"}).withColumn("start", F.lit("kept"))
+    assert {(r.key, r.turn, r.start) for r in mixing.mix_sources(clashing).collect()} == {(7, "x", "kept")}
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
-def test_mixed_texts_and_shards_hold_unbroken_words(spark):
+@pytest.mark.parametrize("n", [1, 2, 3, 16, 1_000_002, 1_000_003, 1_000_004, 20_000_000_000, 400_000_000_000])
+def test_blocks_are_permuted_without_overflow(spark, n):
+    """Places near both ends; a fixed step without a common divisor of n never repeats one."""
+    blocks = spark.range(min(n, 5000)).select(F.explode(F.array("id", F.lit(n - 1) - F.col("id"))).alias("x")).distinct()
+    rows = blocks.withColumn("at", mixing._shuffled(F.col("x"), F.lit(n).cast("long"))).orderBy("x").collect()
+    assert len({r["at"] for r in rows}) == len(rows) and all(0 <= r["at"] < n for r in rows)
+    if n > 1:
+        step = (rows[1]["at"] - rows[0]["at"]) % n
+        assert math.gcd(step, n) == 1 and (n < 5 or 1 < step < n - 1)
+
+
+@pytest.mark.parametrize("shard_blocks", [4096, 40])
+def test_mixed_texts_and_shards_hold_unbroken_words(spark, monkeypatch, shard_blocks):
     """Every word is its document and number, so gaps show."""
+    monkeypatch.setattr(mixing, "SHARD_BLOCKS", shard_blocks)
     texts = [(i, " ".join(f"{i}:{k}" for k in range(20 + 37 * i % 300))) for i in range(60)] + [(900, None), (901, "")]
     mix = mixing.mix_sources(_docs(spark, texts, sources={i: "abc"[i % 3] for i in range(60)}), block_words=16)
     wanted = mix.select("doc_id", F.explode("pieces").alias("p")).select("doc_id", "p.*").collect()
@@ -261,7 +275,10 @@ def test_mixed_texts_and_shards_hold_unbroken_words(spark):
 
     blocks = mixing.mixed_shards(mix).collect()
     assert sorted(w for b in blocks for w in b.text.split()) == words
-    assert sorted((b.shard, b.slot) for b in blocks) == sorted({(s.shard, s.slot) for r in wanted for s in r.slots})
+    slots = {}
+    for b in blocks:
+        slots.setdefault(b.shard, []).append(b.slot)
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values()) and (len(slots) > 5) == (shard_blocks == 40)
     assert all(len(b.text.split()) <= 16 and all(follows(line.split()) for line in b.text.split("\n")) for b in blocks)
     assert all("abc"[int(w.split(":")[0]) % 3] == b.source for b in blocks for w in b.text.split())
 
