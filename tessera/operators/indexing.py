@@ -39,15 +39,11 @@ def with_global_index(df: DataFrame, order: list[Column], idx_col: str = "idx",
                .drop("_part", "_mid", "_offset"))
 
 
-def with_group_index(df: DataFrame, group: list[str], order: list[Column],
-                     idx_col: str = "idx") -> DataFrame:
-    """Gapless 0-based index within each group, in ``order``.
-
-    A window partitioned by the group: each group is sorted in one task,
-    with Spark's external sorter spilling when a group is large.
-    """
-    w = Window.partitionBy(*group).orderBy(*order)
-    return df.withColumn(idx_col, (F.row_number().over(w) - 1).cast("bigint"))
+def with_group_index(df: DataFrame, group: list[str], order: list[Column], idx_col: str = "idx") -> DataFrame:
+    """Gapless 0-based index within each group, in ``order``; a large group is sorted by many tasks."""
+    indexed = with_global_index(df, [F.col(g) for g in group] + order, idx_col)
+    starts = indexed.groupBy(*group).agg(F.min(idx_col).alias("_start"))
+    return indexed.join(starts, group).withColumn(idx_col, F.col(idx_col) - F.col("_start")).drop("_start")
 
 
 def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str = "rank") -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessera.functions.vectors import sq_dist, sq_dist_unrolled
 from tessera.operators import kmeans as KM
 from tessera.operators.closest import closest_pairs
-from tessera.operators.dendrogram import cut_labels, layout
+from tessera.operators.dendrogram import cut_labels, faithfulness, layout
 from tessera.operators.indexing import top_k_per_group, with_global_index
 from tessera.operators.linkage import average_linkage
 from tessera.operators.pairs import grouped_pairs
@@ -434,6 +434,11 @@ def cluster_cut_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("by_height", F.lit(0)).alias("by_height"))
 
 
+def cophenetic_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """dataset_id, n_points, correlation: how well each file's tree keeps the distances between its points."""
+    return faithfulness(average_linkage_tree(spark, tables_dir), point_leaves(spark, tables_dir), KEY)
+
+
 def linkage_on_kmeans_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average-linkage tree over each file's non-empty k-means clusters, weighted by size.
 

@@ -96,3 +96,9 @@ def write_state(df, path: str) -> None:
     """
     (df.write.mode("overwrite").option("parquet.block.size", STATE_ROW_GROUP_BYTES)
        .parquet(path))
+
+
+def drop_state(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate table that the same run wrote and no longer reads."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -5,7 +5,8 @@ import random
 import numpy as np
 
 from tessera.operators import kmeans as KM
-from tessera.operators.dendrogram import cut_labels, layout
+from tessera.operators.dendrogram import cut_labels, faithfulness, layout
+from tessera.operators.linkage import average_linkage
 from tessera.operators.pairs import grouped_pairs
 
 # Leaves 0..4: (1, 3) and (0, 4) merge first, then leaf 2 joins the second pair, then all.
@@ -52,3 +53,52 @@ def test_silhouette_equals_all_pairs(spark):
         a, b = d[i, same].mean(), min(d[i, label == c].mean() for c in set(label) - {own})
         values.append((b - a) / max(a, b))
     assert abs(KM.mean_silhouette(points, seeds, ["m"]).first().silhouette - np.mean(values)) < 1e-9
+
+
+def _random_trees(spark, state_dir):
+    """A deep tree (distances that double), a bushy one, a pair, and equal points; with their merges by group."""
+    rnd = random.Random(5)
+    groups = {1: [[2.0**i, 0.0] for i in range(40)], 2: [[rnd.random(), rnd.random()] for _ in range(90)], 3: [[0.0, 1.0], [1.0, 1.0]], 4: [[3.0, 3.0]] * 5}
+    leaves = spark.createDataFrame([(g, i, v) for g, vs in groups.items() for i, v in enumerate(vs)], "g INT, leaf BIGINT, vec ARRAY<DOUBLE>")
+    average_linkage(leaves, ["g"], f"{state_dir}/linkage").write.parquet(f"{state_dir}/tree")
+    tree = spark.read.parquet(f"{state_dir}/tree")
+    merges = {g: [] for g in groups}
+    for r in tree.orderBy("g", "step").collect():
+        merges[r.g].append(r)
+    return groups, leaves, tree, merges
+
+
+def test_readings_equal_walking_the_tree(spark, tmp_path):
+    groups, leaves, tree, merges = _random_trees(spark, str(tmp_path))
+    brackets = {(r.g, r.step): r for r in layout(tree, ["g"]).collect()}
+    cuts = {(r.g, r.leaf): r for r in cut_labels(tree.selectExpr("*", "case g when 4 then null else 2 * g end as k"), ["g"]).collect()}
+    assert len(cuts) == sum(map(len, groups.values()))
+    faith = {r.g: r for r in faithfulness(tree, leaves, ["g"]).collect()}
+    for g, rows in merges.items():
+        n, k = len(rows) + 1, None if g == 4 else 2 * g
+        under, height = {i: [i] for i in range(n)}, {i: 0.0 for i in range(n)}
+        joined, clusters = np.zeros((n, n)), {}
+        for r in rows:
+            for by, limit in (("by_count", k and k <= n and r.step == n - k), ("by_height", r.height > 0.7 * rows[-1].height)):
+                if limit:
+                    clusters.setdefault(by, [sorted(under[c]) for c in under if c not in {x for m in rows[:r.step] for x in (m.left_id, m.right_id)}])
+            for i in under[r.left_id]:
+                joined[i, under[r.right_id]] = joined[under[r.right_id], i] = r.height
+            under[n + r.step], height[n + r.step] = under[r.left_id] + under[r.right_id], r.height
+        for by in ("by_count", "by_height"):
+            one_each = [list(range(n))] if by == "by_height" or k == 1 else []
+            for label, members in enumerate(sorted(clusters.get(by, one_each))):
+                assert {cuts[g, i][by] for i in members} == {label}
+        x = {leaf: 10.0 * place + 5 for place, leaf in enumerate(under[2 * n - 2])}
+        for r in rows:
+            x[n + r.step] = (x[r.left_id] + x[r.right_id]) / 2
+            b = brackets[g, r.step]
+            assert np.allclose([b.left_x, b.right_x, b.left_height, b.right_height, b.height],
+                               [x[r.left_id], x[r.right_id], height[r.left_id], height[r.right_id], r.height], atol=1e-9)
+        points = np.array(groups[g])
+        away, upper = np.sqrt(((points[:, None] - points) ** 2).sum(axis=2)), np.triu_indices(n, 1)
+        assert faith[g].n_points == n
+        if g in (3, 4):
+            assert faith[g].correlation is None
+        else:
+            assert abs(faith[g].correlation - np.corrcoef(away[upper], joined[upper])[0, 1]) < 1e-9
