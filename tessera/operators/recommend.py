@@ -7,8 +7,10 @@ ALS checkpoints its factor RDDs every ``checkpoint_interval`` iterations so
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.session import ensure_checkpoint_dir
@@ -44,6 +46,38 @@ def factors_table(model: ALSModel) -> DataFrame:
     return users.unionByName(items)
 
 
+def fold_in(item_factors: DataFrame, ratings: DataFrame, reg: float = 0.01) -> DataFrame:
+    """id, features: factors of every user of ``ratings``, fitted to unchanged item factors.
+
+    Solves what one step of the training solves: least squares over the user's ratings, with ``reg`` times their number on the
+    diagonal.  ``item_factors`` has ``id`` and ``features``; ratings of other items are ignored.  Sums are taken before the
+    shuffle, so a user with many ratings is no burden to one task.
+    """
+    first = item_factors.first()
+    rank = len(first["features"]) if first else 0
+    rated = ratings.join(item_factors.select(F.col("id").alias("item_id"), F.col("features").cast("array<double>").alias("v")), "item_id")
+    cells = [(i, j) for i in range(rank) for j in range(i + 1)]
+    sums = rated.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.array(*(F.sum(F.col("v")[i] * F.col("v")[j]) for i, j in cells)).alias("products"),
+        F.array(*(F.sum(F.col("v")[i] * F.col("rating")) for i in range(rank))).alias("targets"))
+
+    @F.pandas_udf("array<double>")
+    def solve(n: pd.Series, products: pd.Series, targets: pd.Series) -> pd.Series:
+        matrix = np.zeros((len(n), rank, rank))
+        rows, columns = np.array(cells).T
+        matrix[:, rows, columns] = matrix[:, columns, rows] = np.stack(products.to_numpy())
+        matrix += (reg * n.to_numpy(float))[:, None, None] * np.eye(rank)
+        return pd.Series(list(np.linalg.solve(matrix, np.stack(targets.to_numpy())[:, :, None])[:, :, 0]))
+
+    return sums.select(F.col("user_id").alias("id"), solve("n", "products", "targets").alias("features"))
+
+
+def dot(a: str, b: str) -> Column:
+    """The dot product of two feature arrays; null if one is."""
+    products = F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double"))
+    return F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
+
+
 def recommend_unrated(model: ALSModel, rated: DataFrame, n: int = 10) -> DataFrame:
     """user_id, rank, item_id, score: each user's n best items it has not rated.
 

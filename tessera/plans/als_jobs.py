@@ -131,3 +131,22 @@ def als_rank_sweep(spark: SparkSession, tables_dir: str,
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
+
+
+def als_fold_in_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """user_id, item_id, rating, fitted, folded: predictions for users who came or rated after the training.
+
+    Trains on current ratings sent before June 2026.  ``fitted`` uses the user factors of that training, null for new
+    users; ``folded`` fits each user's factors again, to all current ratings of trained items, and leaves the items as they are.
+    """
+    path = scratch_path(spark, "als_fold_in")
+    training_set(spark, tables_dir).write.parquet(f"{path}/ratings")
+    ratings = spark.read.parquet(f"{path}/ratings")
+    model = REC.als_fit(ratings.where(F.col("rated_at") < F.lit(HOLDOUT_START)))
+    REC.factors_table(model).write.parquet(f"{path}/factors")
+    factors = spark.read.parquet(f"{path}/factors")
+    of = lambda table, key, name: table.select(F.col("id").alias(key), F.col("features").alias(name))
+    items, users = factors.where("kind = 'item'"), factors.where("kind = 'user'")
+    return (ratings.join(of(items, "item_id", "item"), "item_id").join(of(users, "user_id", "old"), "user_id", "left")
+            .join(of(REC.fold_in(items, ratings), "user_id", "new"), "user_id")
+            .select("user_id", "item_id", "rating", REC.dot("old", "item").alias("fitted"), REC.dot("new", "item").alias("folded")))

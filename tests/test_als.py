@@ -54,3 +54,27 @@ def test_held_out_error_matches_the_rank_sweep(spark, sf01):
     assert held_out.n_train > held_out.n_test > 0
     assert abs(sweep[10].test_rmse - held_out.rmse) < 0.05 * held_out.rmse
     assert sweep[10].train_mse < sweep[2].train_mse
+
+
+def test_folding_in_gives_training_users_their_factors_again(spark, sf001):
+    rows = als_jobs.als_fold_in_predictions(spark, sf001).collect()
+    ratings = als_jobs.training_set(spark, sf001).collect()
+    late = {r.user_id for r in ratings if r.rated_at is None or r.rated_at >= als_jobs.HOLDOUT_START}
+    trained = {r.user_id for r in ratings if r.rated_at is not None and r.rated_at < als_jobs.HOLDOUT_START}
+    items = {r.item_id for r in ratings if r.rated_at is not None and r.rated_at < als_jobs.HOLDOUT_START}
+    assert sorted((r.user_id, r.item_id) for r in rows) == sorted((r.user_id, r.item_id) for r in ratings if r.item_id in items)
+    assert {r.user_id for r in rows if r.fitted is None} == {r.user_id for r in rows} - trained
+    assert max(abs(r.fitted - r.folded) for r in rows if r.user_id not in late) < 0.01
+    assert np.mean([(r.folded - r.rating) ** 2 for r in rows]) <= np.var([r.rating for r in rows]) / 2
+
+
+def test_folding_in_new_users_is_least_squares(spark):
+    items = {i: [float(i % 3), 1.0, i / 4] for i in range(1, 9)}
+    rated = [(7, i, i / 2) for i in items] + [(8, 3, 4.0), (8, 999, 1.0), (9, 999, 1.0)]
+    factors = spark.createDataFrame(list(items.items()), "id INT, features ARRAY<FLOAT>")
+    got = {r.id: r.features for r in REC.fold_in(factors, spark.createDataFrame(rated, "user_id INT, item_id INT, rating DOUBLE"), reg=0.1).collect()}
+    assert set(got) == {7, 8}
+    for user, features in got.items():
+        known = [(items[i], r) for u, i, r in rated if u == user and i in items]
+        v, r = np.array([k[0] for k in known]), np.array([k[1] for k in known])
+        assert np.allclose(features, np.linalg.solve(v.T @ v + 0.1 * len(r) * np.eye(3), v.T @ r))

@@ -11,7 +11,8 @@ from tessera.operators import words as W
 from tessera.streaming.ratings import stream_current_ratings, stream_item_rating_windows, stream_rating_dedup
 from tessera.sources.tables import SCHEMAS
 from tessera.streaming.passages import stream_near_duplicate_flags
-from tessera.streaming.words import stream_word_counts
+from tessera.streaming import words as streamed_words
+from tessera.streaming.words import stream_revised_word_counts, stream_word_counts
 
 
 def _land(spark, df, folder, name, stamp):
@@ -42,6 +43,31 @@ def test_word_counts_stream_survives_restart(spark, tmp_path):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_revised_word_counts_follow_corrections(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streamed_words, "TOTAL_EVERY", 2)
+    t = lambda d: dt.datetime(2026, 1, d)
+    # Made-up lines: later versions, an older one that comes late, exact repeats, a tie, and a line that becomes null.
+    parts = [[(1, 1, "cat hat", t(1)), (1, 2, "a  b", t(3)), (2, 1, None, t(1)), (1, 9000, "end", t(1))],
+             [(1, 1, "dog dog", t(5)), (1, 2, "older", t(2)), (2, 1, "now here", t(2))],
+             [(1, 1, "dog dog", t(5)), (1, 1, "eel", t(5)), (1, 9000, None, t(4)), (3, 1, "", t(1))],
+             [(1, 1, "cat", t(4)), (3, 1, "hat", t(2)), (3, 1, "cat cat", t(3))]]
+    schema, land, base = "book_id BIGINT, line_no BIGINT, line STRING, ingested_at TIMESTAMP_NTZ", str(tmp_path / "landing"), str(tmp_path / "state")
+    os.makedirs(land)
+    latest = {}
+    for i, part in enumerate(parts):
+        _land(spark, spark.createDataFrame(part, schema), land, f"f{i}", 1_700_000_000 + i)
+        if i in (1, 3):  # the second run is a restart
+            got = stream_revised_word_counts(spark, land, base, f"{base}/checkpoint")
+        for book, line_no, line, at in part:
+            latest[book, line_no] = max(latest.get((book, line_no), (at, "")), (at, line or ""))
+        if i in (1, 3):
+            want = {}
+            for (book, line_no), (_, line) in latest.items():
+                for word in line.split(" ") if line or book == 3 else []:
+                    want[word] = want.get(word, 0) + 1
+            assert {r["word"]: r["n"] for r in got.collect()} == want
+
+
 def test_rating_streams_equal_batch(spark, sf001, tmp_path):
     raw = rating_jobs.raw_lines(spark, sf001)
     land = str(tmp_path / "landing")
