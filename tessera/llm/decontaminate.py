@@ -48,7 +48,7 @@ def _marked(hashes: np.ndarray, marks: np.ndarray) -> np.ndarray:
 def _windows(items: DataFrame, docs: DataFrame, window: int, path: str) -> DataFrame:
     """item_id, words, key, at: each window once per item, with its rarest word and that word's place."""
     spark = items.sparkSession
-    hashed = (items.where("item_id is not null").select("item_id", "text")
+    hashed = (items.select("item_id", "text")
               .mapInArrow(per_block(_hashed_words), "item_id long, words array<long>"))
     last = F.greatest(F.size("words") - window, F.lit(0))
     windows = (hashed.where(F.size("words") > 0)
@@ -78,9 +78,9 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
     """One row per row of ``docs``: how many of its words lie inside benchmark windows.
 
     ``docs`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id`` and ``text``; other
-    columns are ignored.  Null and empty texts have no words and no hits; items without an id or
-    words are ignored; repeated rows each get their own result; without items nothing is
-    hit.  ``items_sha256`` is the digest of the item ids, sorted as strings and joined
+    columns are ignored.  Null and empty texts have no words and no hits; items without words are
+    ignored; words of items without an id are hit too, but such items have no part in ``n_items`` and ``items_sha256``;
+    repeated rows each get their own result; without items nothing is hit.  ``items_sha256`` is the digest of the item ids, sorted as strings and joined
     by commas (of the empty string if there are none).
     """
     spark = docs.sparkSession

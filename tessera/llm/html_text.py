@@ -2,9 +2,10 @@
 
 A page is cut into blocks at block-level tags.  The first pass decides what it can:
 blocks inside boilerplate elements (menus, footers, forms, adverts, comments, ...) and
-blocks that are mostly links are dropped, blocks with enough running text are kept.
+blocks that are mostly links are dropped (in an article only list items), blocks with enough running text are kept.
 Running text shows by its length and its share of stop words; inside an article or
-main element length alone is enough.  What is left are short blocks.  The second pass
+main element length alone is enough.  A page whose text has hardly any of the listed stop words is in another language; there,
+long blocks with a sentence's end count as running text.  What is left are short blocks.  The second pass
 gives each the label of the nearest decided block, within the article if it lies in one.
 """
 
@@ -35,6 +36,8 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 BOILERPLATE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|gdpr|masthead|menu|"
     r"nav(?:bar|igation)?|newsletter|notices?|pagination|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I)
+#: As the element, a header's name marks boilerplate outside of articles only, where it is the site's.
+HEADER_NAMES = re.compile(r"(?:^|[\s_-])header(?:$|[\s_-])", re.I)
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
     "a an and are as at be by for from had has have he in is it not of on or that the this to was were which with you "
@@ -42,6 +45,11 @@ STOP_WORDS = frozenset(
     "au aux avec ce dans du elle est et il la le les ne pas par pour que qui sur un une "
     "al como con de del el en es las lo los más no para pero por se su una y".split())
 
+SENTENCE_END = re.compile(r"[.!?…。！？।။។]")
+#: Letters of scripts without spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")
+LETTERS_A_WORD = 2
+
 #: Where a tag, comment or declaration starts.
 MARKUP_START = re.compile("<[A-Za-z/!?]")
 
@@ -49,6 +57,8 @@ LONG_WORDS = 25
 SHORT_WORDS = 8
 STOP_SHARE = 0.2
 LINK_SHARE = 0.5
+#: Pages with a smaller share of stop words are in a language that STOP_WORDS does not cover.
+LEAST_STOP_SHARE = 0.05
 
 
 @dataclass
@@ -57,6 +67,12 @@ class _Block:
     link_share: float
     region: int  # number of the article element around the block, 0 outside
     excluded: bool
+    listed: bool  # inside a list
+
+    def __post_init__(self) -> None:
+        words = self.text.lower().split()
+        self.n_words = len(words) + len(UNSPACED.findall(self.text)) // LETTERS_A_WORD
+        self.n_stop = sum(w.strip(".,;:!?") in STOP_WORDS for w in words)
 
 
 class _Blocks(HTMLParser):
@@ -76,7 +92,7 @@ class _Blocks(HTMLParser):
     def cut(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append(_Block(text, self.linked / len(text), self.region, self.excluded))
+            self.blocks.append(_Block(text, self.linked / len(text), self.region, self.excluded, self.n_open["li"] > 0))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -93,7 +109,7 @@ class _Blocks(HTMLParser):
         self.open.append((tag, self.silent, self.excluded, self.region))
         self.n_open[tag] += 1
         self.silent |= tag in SILENT_TAGS or any(k == "hidden" for k, _ in attrs)
-        named = any(k in ("class", "id", "role") and v and BOILERPLATE_NAMES.search(v) for k, v in attrs)
+        named = any(k in ("class", "id", "role") and v and (BOILERPLATE_NAMES.search(v) or not self.region and HEADER_NAMES.search(v)) for k, v in attrs)
         if tag in ("article", "main") and not self.region:
             self.regions += 1
             self.region = self.regions
@@ -127,16 +143,14 @@ class _Blocks(HTMLParser):
                 self.linked += len(data.strip())
 
 
-def _first_pass(block: _Block) -> bool | None:
+def _first_pass(block: _Block, known_language: bool) -> bool | None:
     """True: main text; False: boilerplate; None: too short to tell."""
-    if block.excluded or block.link_share > LINK_SHARE:
+    if block.excluded or block.link_share > LINK_SHARE and (block.listed or not block.region):
         return False
-    words = block.text.lower().split()
     if block.region:
-        return True if len(words) >= SHORT_WORDS else None
-    stop_share = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
-    if len(words) >= LONG_WORDS:
-        return stop_share >= STOP_SHARE
+        return True if block.n_words >= SHORT_WORDS else None
+    if block.n_words >= LONG_WORDS:
+        return block.n_stop >= STOP_SHARE * block.n_words if known_language else SENTENCE_END.search(block.text) is not None
     return None
 
 
@@ -168,7 +182,9 @@ def main_text(html: str | None) -> str:
     parser.feed(html[:unfinished.start()] if unfinished else html)
     parser.close()
     parser.cut()
-    labels = [_first_pass(b) for b in parser.blocks]
+    long = [b for b in parser.blocks if b.n_words >= LONG_WORDS and not b.excluded]
+    known_language = sum(b.n_stop for b in long) >= LEAST_STOP_SHARE * sum(b.n_words for b in long)
+    labels = [_first_pass(b, known_language) for b in parser.blocks]
     return "\n".join(b.text for b, keep in zip(parser.blocks, _second_pass(parser.blocks, labels)) if keep)
 
 

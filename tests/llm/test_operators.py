@@ -1,5 +1,6 @@
 """Corpus operators against brute force on small made-up texts, odd rows included."""
 
+import hashlib
 import math
 import random
 import re
@@ -78,10 +79,10 @@ def test_contamination(spark):
     rng = random.Random(5)
     items = [(i, _text(rng, n)) for i, n in enumerate([3, 10, 14, 30])] + [(9, None), (10, ""), (None, "ka lo"), (2, "repeated id with other words")]
     texts = [(i, _text(rng, 200)) for i in range(20)]
-    texts += [(30, f"{_text(rng, 5)} {items[2][1].upper()}, {_text(rng, 5)}"), (31, items[3][1] + " " + items[3][1]), (32, items[0][1])] + ODD
+    texts += [(30, f"{_text(rng, 5)} {items[2][1].upper()}, {_text(rng, 5)}"), (31, items[3][1] + " " + items[3][1]), (32, items[0][1]), (33, "ka lo")] + ODD
     bench = spark.createDataFrame(items, "item_id BIGINT, text STRING")
     find = lambda t: re.findall("[a-z0-9]+", (t or "").lower())
-    windows = {(i, tuple(w[k:k + 10])) for i, t in items if i is not None and (w := find(t)) for k in range(max(1, len(w) - 9))}
+    windows = {(i, tuple(w[k:k + 10])) for i, t in items if (w := find(t)) for k in range(max(1, len(w) - 9))}
     want = []
     for i, t in texts:
         w, hit, of = find(t), set(), set()
@@ -90,9 +91,10 @@ def test_contamination(spark):
                 if tuple(w[k:k + len(window)]) == window:
                     hit.update(range(k, k + len(window)))
                     of.add(item)
-        want.append((str(i), len(w), len(hit), len(of), bool(hit)))
+        names = ",".join(sorted(str(item) for item in of - {None}))
+        want.append((str(i), len(w), len(hit), len(of - {None}), hashlib.sha256(names.encode()).hexdigest(), bool(hit)))
     docs = _docs(spark, texts)
-    got = [(str(r.doc_id), r.n_words, r.n_hit, r.n_items, r.contaminated) for r in decontaminate.contamination(docs, bench).collect()]
+    got = [(str(r.doc_id), r.n_words, r.n_hit, r.n_items, r.items_sha256, r.contaminated) for r in decontaminate.contamination(docs, bench).collect()]
     assert sorted(got) == sorted(want) and sum(x[-1] for x in want) >= 3
     assert decontaminate.contamination(docs, bench.limit(0)).where("contaminated").count() == 0
 
@@ -130,6 +132,21 @@ def test_main_text(spark):
     assert got[3] == got[4] and got[3][1].endswith("no article\nIts end.") and not got[3][1].startswith("one")
 
 
+def test_main_text_of_plain_pages_and_other_languages():
+    english = "this is the text of a page that has no article and it is long enough to be kept by the rules of the first pass"
+    header = f"<div class='site-header'>{english}, in the header</div>"
+    assert html_text.main_text(f"{header}<div>{english}</div>") == english
+    assert html_text.main_text("<article><div class='post-header'><h1>Title</h1></div><p>Some words that lead to it.</p></article>").startswith("Title")
+    linked = "Read <a href=x>the whole report of the commission on the state of the rivers</a> here."
+    assert "whole report" in html_text.main_text(f"<article><p>{linked}</p><ul><li><a href=y>Another story of this site that you may like</a></li></ul></article>")
+    assert "Another story" not in html_text.main_text(f"<article><p>{linked}</p><ul><li><a href=y>Another story of this site that you may like</a></li></ul></article>")
+    polish = ("Wczoraj wieczorem mieszkańcy miasta spotkali się nad rzeką, żeby wspólnie posadzić drzewa wzdłuż nowej ścieżki. Burmistrz podziękował "
+              "wszystkim i obiecał, że wiosną powstanie tam także plac zabaw dla dzieci.")
+    japanese = "昨日の夕方、町の人々は川のそばに集まり、新しい道に沿って木を植えました。町長は皆に感謝し、春には子どものための公園も作ると約束しました。"
+    for text in (polish, japanese):
+        assert html_text.main_text(f"<ul><li><a href=a>Menu</a></li></ul><div>{text}</div>") == text
+
+
 def test_main_text_of_broken_markup():
     # Made-up broken pages.
     assert html_text.main_text("<article><![if !IE]>one two<![endif]> three<![oops[ four</article>") == "one two three"
