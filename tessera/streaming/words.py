@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import words as W
+from tessera.plans.sql_fragments import COUNTS, NORMED, TOKENS
 from tessera.session import write_state
 from tessera.sources.tables import SCHEMAS
 from tessera.streaming.common import batch_path, read_stream, run_to_completion
@@ -94,3 +95,12 @@ def revised_counts(spark: SparkSession, state_dir: str, batch_id: int) -> DataFr
     if total >= 0:
         counts = counts.unionByName(spark.read.parquet(batch_path(f"{state_dir}/totals", total)).select("word", "n"))
     return _summed(counts)
+
+
+#: The same counts in one statement over the whole table.
+REVISED_WORD_COUNTS_SQL = "WITH " + ",".join(["""
+corpus AS (
+  SELECT book_id, line_no, line FROM (
+    SELECT *, row_number() OVER (PARTITION BY book_id, line_no ORDER BY ingested_at DESC, line DESC NULLS LAST) AS rn_
+    FROM text_lines) WHERE rn_ = 1
+)""", NORMED, TOKENS, COUNTS]) + " SELECT word, n FROM counts"
