@@ -8,7 +8,8 @@ serves every file however many there are.
 Per pass:
 
 * the centroids of each model travel as one row holding a k-element array,
-  joined to the points on the model key (the planner broadcasts that table
+  joined to the points on the model keys that the points carry (several
+  models of one file share its points; the planner broadcasts that table
   while it is small and otherwise shuffles it, with AQE splitting a hot
   file's partitions);
 * each point picks ``array_min`` over (squared distance, cluster) structs,
@@ -31,12 +32,12 @@ from tessera.session import write_state
 from tessera.functions.vectors import sq_dist
 
 
-def seed_order(seed: int, pid: Column) -> Column:
+def seed_order(seed: int | Column, pid: Column) -> Column:
     """Lower-case hex MD5 of '<seed>:<pid>' - a reproducible pseudo-random order."""
-    return F.md5(F.concat(F.lit(f"{seed}:"), pid.cast("string")))
+    return F.md5(F.concat(F.lit(seed).cast("string"), F.lit(":"), pid.cast("string")))
 
 
-def sample_seeds(points: DataFrame, keys: list[str], k: Column, seed: int = 1,
+def sample_seeds(points: DataFrame, keys: list[str], k: Column, seed: int | Column = 1,
                  k_max: int | None = None) -> DataFrame:
     """keys, cluster, pid, centroid: the first k distinct vectors in seed order.
 
@@ -66,13 +67,21 @@ def _centroid_arrays(centroids: DataFrame, keys: list[str]) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("cluster", "centroid"))).alias("_cs"))
 
 
+def shared_keys(points: DataFrame, keys: list[str]) -> list[str]:
+    """The model keys that the points carry; models that differ in the others share their points."""
+    return [key for key in keys if key in points.columns]
+
+
 def assign(points: DataFrame, centroids: DataFrame, keys: list[str]) -> DataFrame:
-    """Add cluster (nearest centroid, ties to the lower cluster) and sq_dist."""
+    """Add cluster (nearest centroid, ties to the lower cluster) and sq_dist.
+
+    Points that lack some of ``keys`` give one row for each model that shares them.
+    """
     cs = _centroid_arrays(centroids, keys)
     best = F.array_min(F.transform(
         "_cs", lambda c: F.struct(sq_dist(F.col("vec"), c["centroid"]).alias("d"),
                                   c["cluster"].alias("cluster"))))
-    out = points.join(cs, keys).withColumn("_best", best)
+    out = points.join(cs, shared_keys(points, keys)).withColumn("_best", best)
     return (out.withColumn("cluster", F.col("_best.cluster"))
                .withColumn("sq_dist", F.col("_best.d"))
                .drop("_cs", "_best"))
@@ -133,7 +142,7 @@ def lloyd(points: DataFrame, seeds: DataFrame, keys: list[str], state_dir: str,
         raise ValueError("max_iter must be at least 1")
     spark = points.sparkSession
     width = vector_width(points)
-    pts = points.select(*keys, "pid", "vec").persist()
+    pts = points.select(*shared_keys(points, keys), "pid", "vec").persist()
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
     conf = spark.sparkContext._jsc.hadoopConfiguration()
 

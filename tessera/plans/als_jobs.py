@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import recommend as REC
+from tessera.operators.indexing import with_global_index
+from tessera.operators.places import items_above, rated_before
 from tessera.plans.rating_jobs import current, raw_lines
-from tessera.session import scratch_path
+from tessera.session import saved_stage, scratch_path
 from tessera.sources import ratings as R
 from tessera.sources.tables import write_parsed
 
@@ -36,10 +38,10 @@ def als_rating_model_mse(spark: SparkSession, tables_dir: str, factors_dir: str
     parsed = write_parsed(R.parsed_ratings(raw_lines(spark, tables_dir)), parsed_dir or scratch_path(spark, "parsed_ratings"))
     train_dir = scratch_path(spark, "als_train")
     (R.current_ratings(parsed.where("valid"))
-      .select("user_id", "item_id", "rating", "rated_at").write.mode("overwrite").parquet(train_dir))
+      .select("user_id", "item_id", "rating", "rated_at").write.parquet(train_dir))
     train = spark.read.parquet(train_dir)
     model = REC.als_fit(train)
-    REC.factors_table(model).write.mode("overwrite").parquet(
+    REC.factors_table(model).write.parquet(
         factors_dir or scratch_path(spark, "als_factors"))
     scored = REC.predict(model, train)
     err = scored.agg(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2)).alias("mse"),
@@ -52,12 +54,14 @@ def als_rating_model_mse(spark: SparkSession, tables_dir: str, factors_dir: str
 
 
 def als_fit_factors(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """kind, id, features: one latent vector per training user and item, saved as a table."""
-    train = training_set(spark, tables_dir)
-    model = REC.als_fit(train)
+    """kind, id, features: one latent vector per training user and item, saved as a table.
+
+    ``out_dir`` keeps the training set and the factors.  A run that stopped goes on from the last
+    of the two that it completed when started again with the same folder; take a new folder for new ratings.
+    """
     out_dir = out_dir or scratch_path(spark, "als_factors")
-    REC.factors_table(model).write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    train = saved_stage(spark, f"{out_dir}/ratings", lambda: training_set(spark, tables_dir))
+    return saved_stage(spark, f"{out_dir}/factors", lambda: REC.factors_table(REC.als_fit(train)))
 
 
 def als_predict_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,11 +74,11 @@ def als_predict_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def als_top_n_recommendations(spark: SparkSession, tables_dir: str, n: int = 10,
                               out_dir: str | None = None) -> DataFrame:
     """user_id, rank, item_id, score: each user's ten best unrated items, written as a table."""
-    train = training_set(spark, tables_dir)
+    train = saved_stage(spark, scratch_path(spark, "als_train"), lambda: training_set(spark, tables_dir))
     model = REC.als_fit(train)
     recs = REC.recommend_unrated(model, train, n)
     out_dir = out_dir or scratch_path(spark, "als_recommendations")
-    recs.write.mode("overwrite").parquet(out_dir)
+    recs.write.parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 
@@ -115,7 +119,7 @@ def als_rank_sweep(spark: SparkSession, tables_dir: str,
     """rank, train_mse, test_rmse for each rank, on the June 2026 split."""
     train, test = _split(spark, tables_dir, require_sent_at=False)
     train_dir = scratch_path(spark, "als_sweep_train")
-    train.write.mode("overwrite").parquet(train_dir)
+    train.write.parquet(train_dir)
     train = spark.read.parquet(train_dir)
     rows = []
     for rank in ranks:
@@ -150,3 +154,42 @@ def als_fold_in_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (ratings.join(of(items, "item_id", "item"), "item_id").join(of(users, "user_id", "old"), "user_id", "left")
             .join(of(REC.fold_in(items, ratings), "user_id", "new"), "user_id")
             .select("user_id", "item_id", "rating", REC.dot("old", "item").alias("fitted"), REC.dot("new", "item").alias("folded")))
+
+
+def als_recommendation_hits(spark: SparkSession, tables_dir: str, n: int = 10, liked_from: float = 4.0) -> DataFrame:
+    """user_id, n_liked, recommended, n_hits, n_popular_hits, liked_place: did users later like what was recommended?
+
+    Trains on current ratings sent before June 2026.  Liked items are trained items that the user rated ``liked_from`` or
+    more since then.  ``n_hits`` of them are among the user's ``n`` recommendations, ``n_popular_hits`` among the ``n`` items
+    with the most ratings that the user had not rated.  ``liked_place`` is the mean share of unrated items predicted
+    higher than a liked one: 0.5 is chance, lower is better.
+    """
+    path = scratch_path(spark, "als_hits")
+    ratings = saved_stage(spark, f"{path}/ratings", lambda: training_set(spark, tables_dir))
+    train = ratings.where(F.col("rated_at") < F.lit(HOLDOUT_START)).select("user_id", "item_id", "rating")
+    model = REC.als_fit(train)
+    factors = saved_stage(spark, f"{path}/factors", lambda: REC.factors_table(model))
+    users = factors.where("kind = 'user'").select(F.col("id").alias("user_id"), F.col("features").cast("array<double>").alias("user"))
+    popular = with_global_index(train.groupBy("item_id").agg(F.count(F.lit(1)).alias("n")), [F.col("n").desc(), F.col("item_id")], "popular")
+    items = (factors.where("kind = 'item'").select(F.col("id").alias("item_id"), F.col("features").cast("array<double>").alias("item"))
+             .join(popular.drop("n"), "item_id"))
+    later = ratings.where((F.col("rated_at") >= F.lit(HOLDOUT_START)) & (F.col("rating") >= liked_from)).select("user_id", "item_id")
+    liked = saved_stage(spark, f"{path}/liked", lambda: later.join(users, "user_id").join(items, "item_id").select(
+        F.monotonically_increasing_id().alias("row"), "user_id", "item_id", "popular", F.col("user").alias("features"), REC.dot("user", "item").alias("score")))
+    judged = liked.select("user_id").distinct()
+    known = train.join(judged, "user_id", "left_semi")
+    rated = known.join(users, "user_id").join(items, "item_id").select("user_id", "popular", REC.dot("user", "item").alias("score"))
+
+    recommended = saved_stage(spark, f"{path}/recommended", lambda: REC.recommend_unrated(model, known, n))
+    hits = liked.join(recommended.select("user_id", "item_id", F.lit(1).alias("hit")), ["user_id", "item_id"], "left").select("row", "hit")
+    better = rated_before(liked.select("user_id", "row", "score"), rated.select("user_id", "score"), F.col("score").desc())
+    liked_more = rated_before(liked.select("user_id", "row", "popular"), rated.select("user_id", "popular"), F.col("popular"))
+    above = items_above(liked, items.select(F.col("item").alias("features")))
+    unrated = known.groupBy("user_id").agg((F.lit(items.count()) - F.count(F.lit(1))).alias("unrated"))
+    places = (liked.select("row", "user_id").join(hits, "row").join(above, "row").join(better.select("row", "before"), "row")
+              .join(liked_more.select("row", (F.col("popular") - F.col("before")).alias("popular_place")), "row").join(unrated, "user_id"))
+    per_user = places.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_liked"), F.count("hit").alias("n_hits"), F.count_if(F.col("popular_place") < n).alias("n_popular_hits"),
+        F.avg((F.col("above") - F.col("before")) / F.col("unrated")).alias("liked_place"))
+    lists = recommended.groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("rank", "item_id")))["item_id"].alias("recommended"))
+    return per_user.join(lists, "user_id").select("user_id", "n_liked", "recommended", "n_hits", "n_popular_hits", "liked_place")

@@ -17,8 +17,9 @@ from tessera.operators.dendrogram import cut_labels, faithfulness, layout
 from tessera.operators.indexing import top_k_per_group, with_global_index
 from tessera.operators.linkage import average_linkage
 from tessera.operators.pairs import grouped_pairs
+from tessera.operators.seeding import spread_seeds
 from tessera.plans.sql_fragments import POINTS
-from tessera.session import scratch_path
+from tessera.session import scratch_path, write_state
 from tessera.sources import points as P
 from tessera.sources.tables import read_table, write_parsed
 
@@ -324,10 +325,10 @@ SELECT dataset_id, count(*)::BIGINT AS n_points, sum(sq_dist) AS cost FROM neare
 
 def kmeans_point_datasets(spark: SparkSession, tables_dir: str, max_iter: int = 20, seed: int = 1,
                           state_dir: str | None = None, out_dir: str | None = None,
-                          parsed_dir: str | None = None) -> DataFrame:
+                          parsed_dir: str | None = None, spread: bool = False) -> DataFrame:
     """dataset_id, cluster, centroid, size, cost: k-means with k = k_hint on every file.
 
-    Parses against the declared width into ``parsed_dir``, where invalid lines stay
+    ``spread`` starts from seeds spread over the data instead of plain random points.  Parses against the declared width into ``parsed_dir``, where invalid lines stay
     in quarantine (``valid=false``), seeds with ``seed``, caches the points across
     passes, saves the centroids after each pass under ``state_dir`` (a
     rerun with the same folder resumes) and writes the final centroids
@@ -336,21 +337,46 @@ def kmeans_point_datasets(spark: SparkSession, tables_dir: str, max_iter: int =
     lines = write_parsed(parsed(spark, tables_dir), parsed_dir or scratch_path(spark, "parsed_points"))
     pts = _valid(lines).where(F.col("k_hint").isNotNull())
     sd = seeds(pts, seed=seed)
+    if spread:
+        sd = spread_seeds(pts, sd, KEY, scratch_path(spark, "spread_seeds"), seed)
     res = KM.lloyd(pts, sd, KEY, state_dir or scratch_path(spark, "kmeans"), max_iter=max_iter)
     out = res.select("dataset_id", "cluster", "centroid", "size", "cost")
     out_dir = out_dir or scratch_path(spark, "kmeans_centroids")
-    out.write.mode("overwrite").parquet(out_dir)
+    out.write.parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 
-def _kmeans_by_k(pts: DataFrame, k_min: int, k_max: int, max_iter: int) -> tuple[DataFrame, DataFrame]:
-    """The points repeated for every k of their file, and the final clusters of every (file, k)."""
-    nd = pts.groupBy("dataset_id").agg(F.count_distinct("vec").alias("_nd")).where(F.col("_nd") >= k_min)
-    models = nd.select("dataset_id", F.explode(F.sequence(F.lit(k_min), F.least(F.lit(k_max), "_nd"))).alias("k"))
-    rep = pts.join(models, "dataset_id")
-    keys = ["dataset_id", "k"]
-    sd = KM.sample_seeds(rep, keys, F.col("k"), 1, k_max=k_max)
-    return rep, KM.lloyd(rep, sd, keys, scratch_path(pts.sparkSession, "kmeans_by_k"), max_iter=max_iter)
+def kmeans_spread_seeds(spark: SparkSession, tables_dir: str, runs: int = 10, max_iter: int = 20) -> DataFrame:
+    """dataset_id, s, plain_start, spread_start, plain_final, spread_final: what spread seeds gain over plain ones.
+
+    Every file is clustered from both starts under each seed s from 1 to ``runs``.  A start cost is the summed squared
+    distance of all points to their nearest start vector, a final cost that of the last pass.
+    """
+    lines = write_parsed(parsed(spark, tables_dir), scratch_path(spark, "parsed_points"))
+    pts = _valid(lines).where(F.col("k_hint").isNotNull())
+    path, keys = scratch_path(spark, "compared_seeds"), [*KEY, "s"]
+    tries = pts.withColumn("s", F.explode(F.sequence(F.lit(1), F.lit(runs))))
+    write_state(KM.sample_seeds(tries, keys, F.col("k_hint"), F.col("s")), f"{path}/plain")
+    plain = spark.read.parquet(f"{path}/plain")
+    apart = spread_seeds(pts, plain, keys, f"{path}/rounds")
+    columns = [*keys, "cluster", "centroid"]
+    write_state(plain.select(*columns, F.lit("plain").alias("start")).unionByName(apart.select(*columns, F.lit("spread").alias("start"))), f"{path}/both")
+    both, models = spark.read.parquet(f"{path}/both"), [*keys, "start"]
+    first = KM.assign(pts, both, models).groupBy(*models).agg(F.sum("sq_dist").alias("first"))
+    final = KM.lloyd(pts, both, models, f"{path}/passes", max_iter=max_iter).where("cluster = 0").select(*models, F.col("cost").alias("final"))
+    of = lambda start, cost: F.max(F.when(F.col("start") == start, F.col(cost)))
+    return first.join(final, models).groupBy(*keys).agg(
+        of("plain", "first").alias("plain_start"), of("spread", "first").alias("spread_start"),
+        of("plain", "final").alias("plain_final"), of("spread", "final").alias("spread_final"))
+
+
+def _kmeans_by_k(pts: DataFrame, k_min: int, k_max: int, max_iter: int) -> DataFrame:
+    """The final clusters of every (file, k); a file's first seeds serve every k."""
+    distinct = pts.groupBy("dataset_id").agg(F.least(F.count_distinct("vec"), F.lit(k_max)).alias("_most"))
+    most = KM.sample_seeds(pts.join(distinct, "dataset_id"), KEY, F.col("_most"), 1, k_max=k_max)
+    sd = (most.join(distinct.where(F.col("_most") >= k_min), "dataset_id")
+              .withColumn("k", F.explode(F.sequence(F.lit(k_min).cast("long"), "_most"))).where("cluster < k"))
+    return KM.lloyd(pts, sd, ["dataset_id", "k"], scratch_path(pts.sparkSession, "kmeans_by_k"), max_iter=max_iter)
 
 
 def kmeans_cost_by_k(spark: SparkSession, tables_dir: str, k_max: int = K_LIMIT,
@@ -358,18 +384,17 @@ def kmeans_cost_by_k(spark: SparkSession, tables_dir: str, k_max: int = K_LIMIT,
     """dataset_id, k, cost, passes for every k from 1 to ``k_max`` (at most the distinct vectors).
 
     Every (file, k) is its own model, and all models run in the same
-    passes: points are repeated once per k, which multiplies the data by
-    at most ``k_max`` but keeps the pass count at ``max_iter``.
+    passes over one cached copy of the points.
     """
-    _, res = _kmeans_by_k(points(spark, tables_dir), 1, k_max, max_iter)
+    res = _kmeans_by_k(points(spark, tables_dir), 1, k_max, max_iter)
     return res.groupBy("dataset_id", F.col("k").cast("int").alias("k")).agg(
         F.first("cost").alias("cost"), F.first("passes").cast("int").alias("passes"))
 
 
 def point_silhouette(spark: SparkSession, tables_dir: str, k_max: int = K_LIMIT, max_iter: int = 20) -> DataFrame:
     """dataset_id, k, silhouette: how well the final clusters for each k from 2 separate, to check the choice of k."""
-    rep, res = _kmeans_by_k(points(spark, tables_dir), 2, k_max, max_iter)
-    out = KM.mean_silhouette(rep, res, ["dataset_id", "k"])
+    pts = points(spark, tables_dir)
+    out = KM.mean_silhouette(pts, _kmeans_by_k(pts, 2, k_max, max_iter), ["dataset_id", "k"])
     return out.select("dataset_id", F.col("k").cast("int").alias("k"), "silhouette")
 
 
@@ -409,7 +434,7 @@ def average_linkage_tree(spark: SparkSession, tables_dir: str, out_dir: str | No
     leaves = point_leaves(spark, tables_dir)
     tree = average_linkage(leaves, KEY, scratch_path(spark, "linkage"))
     out_dir = out_dir or scratch_path(spark, "linkage_tree")
-    tree.write.mode("overwrite").partitionBy("dataset_id").parquet(out_dir)
+    tree.write.partitionBy("dataset_id").parquet(out_dir)
     back = spark.read.parquet(out_dir)
     return back.select(F.col("dataset_id").cast("bigint"), "step", "left_id", "right_id", "height", "size")
 

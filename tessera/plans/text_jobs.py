@@ -14,6 +14,7 @@ from tessera.functions.text import char_length, normalize
 from tessera.operators import words as W
 from tessera.operators.indexing import top_k, top_k_per_group, with_global_index
 from tessera.operators.sketches import heavy_hitters
+from tessera.operators.text_clusters import cluster_texts, word_vectors
 from tessera.plans.sql_fragments import (CORPUS, NORMED, PASSAGE_TOKENS, TOKENS,
                                          WORDS_PRELUDE, norm_sql)
 from tessera.session import scratch_path
@@ -167,7 +168,7 @@ def word_frequency_report(spark: SparkSession, tables_dir: str,
     most frequent of the ten shortest.
     """
     counts_dir = counts_dir or scratch_path(spark, "word_counts")
-    corpus_counts(spark, tables_dir).write.mode("overwrite").parquet(counts_dir)
+    corpus_counts(spark, tables_dir).write.parquet(counts_dir)
     counts = spark.read.parquet(counts_dir)
     return W.frequency_report(counts)
 
@@ -250,6 +251,16 @@ SELECT book_id, rank, word, n, n_books, score FROM (
   FROM scored WHERE score > 0) WHERE rank <= 10"""
 
 
+def book_word_clusters(spark: SparkSession, tables_dir: str, k: int = 4, max_iter: int = 20) -> DataFrame:
+    """book_id, cluster, similarity: books that use the same words, grouped without any label.
+
+    Words count as in ``book_keywords``; books without a word that some other book lacks have no row.
+    """
+    counts = W.word_counts(corpus_tokens(spark, tables_dir).where(F.col("token") != ""), ["book_id"])
+    books = read_table(spark, tables_dir, "text_lines").agg(F.count_distinct("book_id").alias("texts"))
+    return cluster_texts(word_vectors(counts, "book_id", books), "book_id", k, scratch_path(spark, "book_clusters"), max_iter=max_iter)
+
+
 def word_trigrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """trigram, n: runs of three consecutive tokens within a line."""
     lines = W.normalized_lines(corpus(spark, tables_dir).select("book_id", "line_no", "line"))

@@ -12,8 +12,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -98,6 +99,23 @@ def write_state(df, path: str) -> None:
        .parquet(path))
 
 
+def saved_stage(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table that an earlier run completed under ``folder``, or else the result of ``build``, written there.
+
+    Every attempt has a folder of its own, so what a stopped run left is neither read nor deleted.
+    """
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path
+    root = jvm_path(folder)
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    attempts = [status.getPath() for status in files.listStatus(root)] if files.exists(root) else []
+    for attempt in attempts:
+        if files.exists(jvm_path(attempt, "_SUCCESS")):
+            return spark.read.parquet(attempt.toString())
+    path = f"{folder}/{uuid.uuid4().hex}"
+    build().write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def drop_state(spark: SparkSession, path: str) -> None:
     """Delete an intermediate table that the same run wrote and no longer reads."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)

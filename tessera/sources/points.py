@@ -67,7 +67,7 @@ def write_point_files(points: DataFrame, out_dir: str) -> None:
     (text.repartitionByRange("dataset_id", "line_no")
          .sortWithinPartitions("dataset_id", "line_no")
          .select("dataset_id", "text")
-         .write.mode("overwrite").partitionBy("dataset_id").text(out_dir))
+         .write.partitionBy("dataset_id").text(out_dir))
 
 
 def read_point_files(spark, folder: str) -> DataFrame:

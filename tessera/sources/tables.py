@@ -38,5 +38,5 @@ def write_parsed(parsed: DataFrame, out_dir: str) -> DataFrame:
 
     The folder ``valid=true`` is the table, ``valid=false`` the quarantine.
     """
-    parsed.write.mode("overwrite").partitionBy("valid").parquet(out_dir)
+    parsed.write.partitionBy("valid").parquet(out_dir)
     return parsed.sparkSession.read.schema(parsed.schema).parquet(out_dir)

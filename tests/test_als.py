@@ -78,3 +78,43 @@ def test_folding_in_new_users_is_least_squares(spark):
         known = [(items[i], r) for u, i, r in rated if u == user and i in items]
         v, r = np.array([k[0] for k in known]), np.array([k[1] for k in known])
         assert np.allclose(features, np.linalg.solve(v.T @ v + 0.1 * len(r) * np.eye(3), v.T @ r))
+
+
+def test_a_stopped_fit_goes_on_from_its_last_stage(spark, sf001, tmp_path):
+    folder = str(tmp_path / "fit")
+    ratings = als_jobs.training_set(spark, sf001)
+    ratings.where("user_id % 2 = 0").write.parquet(f"{folder}/ratings/complete")
+    ratings.write.parquet(f"{folder}/ratings/cut_off")
+    (tmp_path / "fit/ratings/cut_off/_SUCCESS").unlink()
+    even = {r.id for r in als_jobs.als_fit_factors(spark, sf001, folder).where("kind = 'user'").collect()}
+    assert even == {r.user_id for r in ratings.collect() if r.user_id % 2 == 0}
+    # With both stages complete the tables are not read again.
+    assert {r.id for r in als_jobs.als_fit_factors(spark, "/nowhere", folder).where("kind = 'user'").collect()} == even
+
+
+def test_recommendation_hits_equal_full_lists(spark, sf01, monkeypatch):
+    fits = []
+    fit = REC.als_fit
+    monkeypatch.setattr(REC, "als_fit", lambda *a, **k: fits.append(fit(*a, **k)) or fits[-1])
+    got = {r.user_id: r for r in als_jobs.als_recommendation_hits(spark, sf01).collect()}
+    users = {r.id: np.array(r.features, float) for r in fits[0].userFactors.collect()}
+    items = {r.id: np.array(r.features, float) for r in fits[0].itemFactors.collect()}
+    rated, liked, ratings = {}, {}, als_jobs.training_set(spark, sf01).where("rated_at IS NOT NULL").collect()
+    for r in ratings:
+        if r.rated_at < als_jobs.HOLDOUT_START:
+            rated.setdefault(r.user_id, set()).add(r.item_id)
+    for r in ratings:
+        if r.rated_at >= als_jobs.HOLDOUT_START and r.rating >= 4 and r.user_id in users and r.item_id in items:
+            liked.setdefault(r.user_id, set()).add(r.item_id)
+    counts = {i: sum(i in known for known in rated.values()) for i in items}
+    assert got.keys() == liked.keys() and got
+    for user, mine in liked.items():
+        free = [i for i in items if i not in rated[user]]
+        scores = {i: float(users[user] @ items[i]) for i in free}
+        best, popular = sorted(free, key=lambda i: -scores[i])[:10], sorted(free, key=lambda i: (-counts[i], i))[:10]
+        row = got[user]
+        assert np.allclose([scores[i] for i in row.recommended], [scores[i] for i in best], atol=1e-4)
+        assert len(set(row.recommended)) == len(best)
+        assert (row.n_liked, row.n_hits, row.n_popular_hits) == (len(mine), len(mine & set(row.recommended)), len(mine & set(popular)))
+        place = np.mean([sum(scores[j] > scores[i] + 1e-12 for j in free) / len(free) for i in mine])
+        assert abs(row.liked_place - place) < 1e-9
