@@ -13,7 +13,8 @@ The ``FREQUENT`` most frequent words have leaves of their own; the others of a c
 in which relative frequencies (with 0.1 added to each count and one unknown word) tell them apart.
 
 *Features.*  A fork starts from the words counted on its sides and adds a weight for each n-gram and skip
-feature of the three words before.  The table of hashed weights grows with the training texts.
+feature of the three words before.  The table of hashed weights grows with the training texts.  A feature's
+weights for neighbouring forks lie side by side, as the way to a word uses them together.
 
 *Training.*  Every training text enters one of ``UPDATES`` updates.  As many tasks as run at
 once sum the gradients of their texts, and the sums are added up by stretches of the table.
@@ -26,6 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -48,6 +50,8 @@ OVERLAP, RIDGE, LONGEST = 4.0, 2.0, 1.0
 #: The table has about one weight for so many training tokens, within these powers of two.
 TOKENS_A_WEIGHT, LEAST_BITS, MOST_BITS = 12, 18, 23
 STRETCH = 1 << 12
+#: Forks on so many levels of the tree have their weights for a feature side by side.
+LEVELS = 4
 #: Tokens whose decisions are held in memory at once.
 TOKENS_AT_ONCE = 1 << 12
 _END_WORD = np.uint64(0x5E4D)
@@ -99,6 +103,22 @@ class Tree:
     offsets: np.ndarray
     steps: np.ndarray
     start: np.ndarray  # log odds of side 1 at each fork by counts alone
+    places: np.ndarray  # of each fork's weight; a feature's hash shifts them all
+
+
+def _fork_places(parents: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    """A place for each fork: hashed for the first of LEVELS levels, and next to it for those below.
+
+    ``parents`` are greater than their children; the last fork is the root.
+    """
+    above, side = parents.tolist(), sides.tolist()
+    level, first, within = [0] * len(above), list(range(len(above))), [1] * len(above)
+    for fork in range(len(above) - 2, -1, -1):
+        parent = above[fork]
+        level[fork] = (level[parent] + 1) % LEVELS
+        if level[fork]:
+            first[fork], within[fork] = first[parent], 2 * within[parent] + side[fork]
+    return (mix(np.array(first, np.uint64) + np.uint64(1)) >> np.uint64(32) << np.uint64(LEVELS)).astype(np.int64) | np.array(within)
 
 
 def _grow_tree(counts: np.ndarray, classes: np.ndarray) -> Tree:
@@ -133,7 +153,7 @@ def _grow_tree(counts: np.ndarray, classes: np.ndarray) -> Tree:
     below = np.flatnonzero(np.arange(len(mass)) != root)
     weight[sides[below], parents[below] - n] = masses[below]
     return Tree(np.searchsorted(np.sort(owners), np.arange(n + 1)), steps[np.argsort(owners, kind="stable")].astype(np.int32),
-                np.log((weight[1] + ADDED) / (weight[0] + ADDED)).astype(np.float32))
+                np.log((weight[1] + ADDED) / (weight[0] + ADDED)).astype(np.float32), _fork_places(parents[n:] - n, sides[n:]))
 
 
 @dataclass
@@ -180,19 +200,18 @@ def _contexts(words: Words, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndar
 
 def _decisions(features: np.ndarray, leaves: np.ndarray, tree: Tree, weights: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]]:
     """The forks on the ways to the leaves: token, side taken, log odds of side 1, and the places of the weights in use."""
-    shift = np.uint32(33 - len(weights).bit_length())
+    features = (features >> np.uint32(33 - len(weights).bit_length())).astype(np.intp)
+    places = tree.places & (len(weights) - 1)
     for low in range(0, len(leaves), TOKENS_AT_ONCE):
         part = leaves[low:low + TOKENS_AT_ONCE]
         length = tree.offsets[part + 1] - tree.offsets[part]
         token = np.repeat(np.arange(len(part)), length)
         steps = tree.steps[np.arange(len(token)) + (tree.offsets[part] - np.cumsum(length) + length)[token]]
         forks = steps >> 1
-        odds, salt = tree.start[forks], forks.astype(np.uint32) * np.uint32(0x9E3779B1)
+        odds, of_forks = tree.start[forks], places[forks]
         used = []
         for row in features[:, low:low + TOKENS_AT_ONCE]:
-            mixed = np.repeat(row, length) ^ salt
-            mixed ^= mixed >> np.uint32(15)
-            used.append((mixed * np.uint32(0x85EBCA6B) >> shift).astype(np.intp))
+            used.append(np.repeat(row, length) ^ of_forks)
             odds += weights[used[-1]]
         yield token + low, steps & 1, odds, used
 
@@ -208,11 +227,12 @@ def _train(texts: DataFrame, vocabulary: Vocabulary, n_tokens: int) -> np.ndarra
 
         def slopes(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             """Gradient (real part) and curvature (imaginary part) by stretches of the table, each number's upper half."""
-            total = np.zeros(len(shared.value), np.complex64)
+            weights = shared.value.copy()  # arrays made here lie in large memory pages, which are faster to read at random
+            total = np.zeros(len(weights), np.complex64)
             for batch in batches:
                 for block in text_blocks(batch):
                     features, leaves, _ = _contexts(words_of(block.column("text"), NON_SPACE), fixed.value)
-                    for _, side, odds, used in _decisions(features, leaves, fixed.value.tree, shared.value):
+                    for _, side, odds, used in _decisions(features, leaves, fixed.value.tree, weights):
                         chance = 1 / (1 + np.exp(-odds))
                         slope = np.empty(len(odds), np.complex64)
                         slope.real, slope.imag = side - chance, chance * (1 - chance)
@@ -286,9 +306,9 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     vocabulary = Vocabulary(classes, known, known_n, tree)
     shared = spark.sparkContext.broadcast((vocabulary, _train(texts, vocabulary, n_train), np.log10(in_leaf)))
 
-    def score(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def score(weights: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBatch:
         """Each text's score up to the leaves, its frequent words' part of the base score, and its other words."""
-        vocabulary, weights, in_leaf = shared.value
+        vocabulary, _, in_leaf = shared.value
         words = words_of(batch.column("text"), NON_SPACE)
         n, owner = batch.num_rows, words.owners()
         features, leaves, text = _contexts(words, vocabulary)
@@ -303,8 +323,11 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                                 "counted": pa.array(count_part), "n_counted": pa.array(np.bincount(owner[is_known], minlength=n)),
                                 "rest": lists(signed(words.hashes[rest]), np.searchsorted(rest, words.offsets))})
 
+    def score_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return per_block(partial(score, shared.value[1].copy()))(batches)
+
     scored = docs.select("doc_id", "text").mapInArrow(
-        per_block(score), "doc_id long, n_tokens long, by_leaf double, counted double, n_counted long, rest array<long>")
+        score_all, "doc_id long, n_tokens long, by_leaf double, counted double, n_counted long, rest array<long>")
     write_state(scored.withColumn("row", F.monotonically_increasing_id()), f"{path}/scored")
     scored = spark.read.parquet(f"{path}/scored")
     rest = (scored.select("row", F.explode("rest").alias("word")).join(counts.select("word", "n"), "word")
