@@ -317,6 +317,32 @@ def test_shards_are_even_and_keep_groups(spark):
     assert sharding.balanced_shards(_docs(spark, []), 7).count() == 0
 
 
+def test_shards_follow_links_between_different_texts(spark):
+    """Chains of edges: each document is linked with the next one of its chain, and no two texts are equal."""
+    texts = [(i, f"text number {i}") for i in range(600)]
+    edges = F.when(F.col("doc_id") < 240, F.array(F.floor(F.col("doc_id") / 2), 1000 + F.floor((F.col("doc_id") + 1) / 2)))
+    edges = F.when(F.col("doc_id") % 6 == 0, F.slice(edges, 1, 1)).when(F.col("doc_id") % 6 == 5, F.slice(edges, 1, 1)).otherwise(edges)
+    shard = {r.doc_id: r.shard for r in sharding.balanced_shards(_docs(spark, texts), 6, edges).collect()}
+    assert sorted(list(shard.values()).count(s) for s in range(6)) == [100] * 6
+    cut = sum(shard[i] != shard[i + 1] for i in range(240) if i % 6 < 5 and i < 239)
+    assert cut < 50  # of 200 edges; shards drawn at random cut about 167
+
+
+def test_shards_cut_no_group_that_single_rows_can_spare(spark):
+    texts = [(i, f"group {i % 60}" if i < 300 else f"text number {i}") for i in range(700)]
+    homes = {}
+    for r in sharding.balanced_shards(_docs(spark, texts), 7).where("doc_id < 300").collect():
+        homes.setdefault(r.doc_id % 60, set()).add(r.shard)
+    assert all(len(h) == 1 for h in homes.values())
+
+
+def test_common_keys_are_looked_up_whole(spark):
+    rows = spark.range(5000).select(F.when(F.col("id") < 3000, 0).otherwise(F.col("id")).alias("key"), "id")
+    table = rows.groupBy("key").agg(F.count(F.lit(1)).alias("holders"))
+    found = sharding._look_up(rows, table, "key", 5000)
+    assert found.count() == found.select("id").distinct().count() == 5000
+
+
 def test_texts_are_scored_without_training_texts(spark):
     docs = _docs(spark, ODD + [(1, "two words")])
     got = {(r.doc_id, r.n_tokens, r.n_known, r.train_tokens, r.base_score, r.score) for r in language_model.score_texts(docs, docs.limit(0)).collect()}
