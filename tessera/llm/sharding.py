@@ -136,12 +136,9 @@ def balanced_shards(docs: DataFrame, shards: int = 24, links: Column | None = No
 
 
 def shared_sentences() -> Column:
-    """Link keys of near copies: of all sentences of a text, those with the least and the greatest hash.
-
-    Two texts choose the same sentence about as often as they have sentences in common.
-    """
-    hashes = F.transform(F.split("text", r"[.!?\n]+"), lambda s: F.xxhash64(F.lower(F.trim(s))))
-    return F.array_distinct(F.array(F.array_min(hashes), F.array_max(hashes)))
+    """Link keys of a text: one for each of its sentences, so any two texts with a sentence in common are neighbours."""
+    sentences = F.transform(F.split("text", r"[.!?\n]+"), lambda s: F.lower(F.trim(s)))
+    return F.array_distinct(F.transform(F.filter(sentences, lambda s: s != ""), lambda s: F.xxhash64(s)))
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -348,3 +348,12 @@ def test_texts_are_scored_without_training_texts(spark):
     got = {(r.doc_id, r.n_tokens, r.n_known, r.train_tokens, r.base_score, r.score) for r in language_model.score_texts(docs, docs.limit(0)).collect()}
     assert {(1, 3, 0, 0, 0.0, 0.0), (900, 1, 0, 0, 0.0, 0.0), (902, 1, 0, 0, 0.0, 0.0)} <= got
     assert language_model.score_texts(docs.limit(0), docs).count() == 0
+
+
+def test_texts_with_any_sentence_in_common_are_linked(spark):
+    # Sentences made up for the test; each other text repeats one of the first text's, in other words around it.
+    sentences = [f"sentence number {i} of the text" for i in range(12)]
+    texts = [". ".join(sentences) + "."] + [f"Before {i}. {s.capitalize()}! After {i}?" for i, s in enumerate(sentences)]
+    keys = [set(r.keys) for r in _docs(spark, enumerate(texts)).select("doc_id", sharding.shared_sentences().alias("keys")).orderBy("doc_id").collect()]
+    assert [len(keys[0] & other) for other in keys[1:]] == [1] * len(sentences)
+    assert not keys[1] & keys[2]
