@@ -5,6 +5,7 @@ import random
 import numpy as np
 
 from tessera.operators import kmeans as KM
+from tessera.operators import pairs
 from tessera.operators.dendrogram import cut_labels, faithfulness, layout
 from tessera.operators.linkage import average_linkage
 from tessera.operators.pairs import grouped_pairs
@@ -35,6 +36,13 @@ def test_blocks_give_every_pair_once(spark):
     assert got == sorted((g, a, b) for g, n in ((1, 37), (2, 1), (3, 5)) for a in range(n) for b in range(n))
 
 
+def test_a_large_group_gets_larger_blocks(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "MOST_BLOCKS", 3)
+    rows = spark.createDataFrame([(1, i) for i in range(90)], "g INT, i BIGINT")
+    found = pairs.grouped_pairs(rows, ["g"], ["i"], block_rows=4)
+    assert sorted(map(tuple, found.collect())) == [(1, a, b) for a in range(90) for b in range(90)]
+
+
 def test_silhouette_equals_all_pairs(spark):
     rnd = random.Random(3)
     vecs = [[rnd.gauss(c, 1), rnd.gauss(-c, 1)] for c in (0, 0, 4, 9) for _ in range(12)] + [[50.0, 50.0]] + [[0.5, 0.5]] * 3
