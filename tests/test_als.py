@@ -40,6 +40,23 @@ def test_recommendations_skip_rated_items(spark):
         assert [r.item_id for r in sorted(got, key=lambda r: r.rank)] == [i for _, i in cands]
 
 
+def test_a_prolific_user_asks_for_no_longer_list(spark, monkeypatch):
+    # User 1 has rated all but 15 of 300 items; blocks are small enough that users and items are cut into several.
+    monkeypatch.setattr(REC, "BLOCK_ITEMS", 120)
+    monkeypatch.setattr(REC, "BLOCK_USERS", 10)
+    monkeypatch.setattr(REC, "BLOCK_SCORES", 500)
+    monkeypatch.setattr(REC.ALSModel, "recommendForUserSubset", None)
+    rows = [(1, i, float(1 + i % 5)) for i in range(1, 286)] + [(u, i, float(1 + (u * i) % 5)) for u in range(2, 30) for i in range(1, 301) if (u + i) % 7 == 0]
+    ratings = spark.createDataFrame(rows, "user_id INT, item_id INT, rating DOUBLE")
+    model = REC.als_fit(ratings, rank=3, max_iter=3)
+    users, items = ({r.id: np.array(r.features) for r in factors.collect()} for factors in (model.userFactors, model.itemFactors))
+    rated = {(u, i) for u, i, _ in rows}
+    got = {(r.user_id, r["rank"]): r.item_id for r in REC.recommend_unrated(model, ratings, 4).collect()}
+    want = {(u, place): i for u in users for place, (_, i) in enumerate(
+        sorted((-(users[u] @ items[i]), i) for i in items if (u, i) not in rated)[:4], 1)}
+    assert got == want
+
+
 def test_training_error_and_quarantine(spark, sf001, tmp_path):
     parsed = str(tmp_path / "parsed")
     row = als_jobs.als_rating_model_mse(spark, sf001, parsed_dir=parsed).first()
